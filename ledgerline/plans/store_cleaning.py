@@ -48,13 +48,13 @@ def type_store_sales(spark: SparkSession, base: str) -> DataFrame:
         "quarantined", F.size("failed_columns") > 0
     )
     written = replace_table(typed, table_location(spark, "store_sales_typed", base), ["quarantined"])
-    return written.where(~F.col("quarantined")).select(*STORE_SALES_RAW_COLUMNS)
+    return written.where(~F.col("quarantined").cast("boolean")).select(*STORE_SALES_RAW_COLUMNS)
 
 
 def store_sales_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The quarantined lines written by :func:`type_store_sales`."""
     loc = table_location(spark, "store_sales_typed", base)
-    return spark.read.parquet(loc).where(F.col("quarantined")).drop("quarantined")
+    return spark.read.parquet(loc).where(F.col("quarantined").cast("boolean")).drop("quarantined")
 
 
 def null_blank_audit(raw: DataFrame, cols: tuple[str, ...] = AUDITED) -> DataFrame:

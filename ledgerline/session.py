@@ -30,18 +30,15 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session; jobs that cut lineage need one.
+    """The reliable checkpoint folder of the session, for jobs that cut lineage.
 
-    It comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    It is read from the session (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).
+    Only when neither is set does the job name its own folder, under the output root, so that
+    it is shared storage on a cluster like the tables the jobs write.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "this job cuts lineage with DataFrame.checkpoint(); set spark.checkpoint.dir "
-        "to a shared folder when building the session"
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
