@@ -90,6 +90,8 @@ b AS (
                CAST(quantile_cont(quantityordered, 0.75) AS DOUBLE) AS q3 FROM typed)
 )"""
 
+ENRICHED_CTE = f"{TYPED_CTE}, {_ENRICHED}"
+
 QUANTITY_IQR_BOUNDS_SQL = f"WITH {TYPED_CTE}, {_BOUNDS}\nSELECT * FROM b"
 QUANTITY_IQR_OUTLIERS_SQL = (
     f"WITH {TYPED_CTE}, {_BOUNDS}\n"
