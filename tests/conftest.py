@@ -104,3 +104,20 @@ def assert_same_rows(df, con, sql, float_tol: float = 1e-6):
                 assert abs(a[1] - b[1]) <= float_tol * max(1.0, abs(b[1])), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Writes small test tables, given as lists of row tuples, under their declared schemas."""
+    from ledgerline.sources.schemas import SCHEMAS
+
+    os.makedirs(folder, exist_ok=True)
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    return folder
+
+
+@pytest.fixture
+def table_dir(scratch):
+    return tempfile.mkdtemp(prefix="tables-", dir=scratch)
