@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def month_start(ts: Column) -> Column:
-    """First instant of the timestamp's month; a compact grouping key formatted after grouping."""
-    return F.date_trunc("month", ts)
+    """First day of the month of a timestamp or date, as a date: a compact grouping key
+    (formatted as text only after grouping) that never depends on the session time zone."""
+    return F.trunc(ts.cast("date"), "month")
 
 
 def month_text(ts: Column) -> Column:
@@ -39,3 +40,8 @@ def month_index(order_month: Column, cohort_month: Column) -> Column:
 def at_midnight(day: str) -> Column:
     """Literal timestamp without zone at the start of ``day`` (``yyyy-MM-dd``)."""
     return F.lit(day).cast("date").cast("timestamp_ntz")
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the hour of a timestamp without zone, computed without any time-zone cast."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -49,3 +49,22 @@ def accepted(typed: DataFrame) -> DataFrame:
 def quarantined(typed: DataFrame) -> DataFrame:
     """Rows of :func:`type_with_failures` with at least one failed column."""
     return typed.where(F.size("failed_columns") > 0)
+
+
+def cast_columns(raw: DataFrame, types: dict[str, str] = STORE_SALES_TYPES, on_error: str = "fail") -> DataFrame:
+    """Types the columns in ``types`` with the strict parsers.
+
+    ``on_error='fail'`` stops the job at the first non-blank value that does not parse (the
+    error names the column and value); ``'null'`` turns such values into NULL; ``'quarantine'``
+    keeps them and adds ``failed_columns`` and ``failed_values`` as :func:`type_with_failures`.
+    """
+    typed = type_with_failures(raw, types)
+    if on_error == "quarantine":
+        return typed
+    if on_error == "null":
+        return typed.drop("failed_columns", "failed_values")
+    if on_error == "fail":
+        message = F.concat(F.lit("value does not parse: "), F.to_json(F.col("failed_values")))
+        checked = F.when(F.size("failed_columns") > 0, F.raise_error(message))
+        return typed.where(checked.isNull()).drop("failed_columns", "failed_values")
+    raise ValueError(f"unknown on_error {on_error!r}")

@@ -97,3 +97,21 @@ COHORT_RETENTION_12_MONTHS_SQL = _retention_sql(12)
 COHORT_RETENTION_BY_TRAFFIC_SOURCE_SQL = _retention_sql(
     4, "traffic_source", "JOIN shop_users u ON x.user_id = u.id"
 )
+
+
+def monthly_new_and_returning_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """Per order month, buyers ordering in their first-order month (``new_buyers``) and
+    buyers whose cohort is earlier (``returning_buyers``)."""
+    pairs = buyer_months(_orders(spark, base))
+    return pairs.groupBy("month").agg(
+        F.count_if(F.col("index") == 1).cast("long").alias("new_buyers"),
+        F.count_if(F.col("index") > 1).cast("long").alias("returning_buyers"),
+    ).select(F.date_format("month", "yyyy-MM").alias("month_year"), "new_buyers", "returning_buyers")
+
+
+MONTHLY_NEW_AND_RETURNING_BUYERS_SQL = _PAIRS_SQL + """
+SELECT strftime(m, '%Y-%m') AS month_year,
+       count(*) FILTER (WHERE idx = 1) AS new_buyers,
+       count(*) FILTER (WHERE idx > 1) AS returning_buyers
+FROM x GROUP BY 1
+"""

@@ -470,3 +470,21 @@ WINDOW w AS (PARTITION BY product_category ORDER BY month)
 
 CATEGORY_DASHBOARD_DATASET_SQL = _growth_sql("lead")
 CATEGORY_GROWTH_BACKWARD_SQL = _growth_sql("lag")
+
+
+def category_revenue_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each product category's share of its month's revenue (``tpv`` of the monthly category
+    KPIs), half-up to 2 places as text like '12.34%'; the window only sees the KPI table."""
+    kpis = monthly_category_kpis(spark, base)
+    month_total = F.sum("tpv").over(Window.partitionBy("month"))
+    share = F.try_divide(F.col("tpv") * F.lit(100), month_total)
+    return kpis.select("month", "product_category", "tpv", percent_text(share).alias("revenue_share"))
+
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH k AS ({MONTHLY_CATEGORY_KPIS_SQL})
+SELECT month, product_category, tpv,
+       {sql_percent(hundredths_ratio("100 * CAST(tpv * 100 AS HUGEINT)", "CAST(sum(tpv) OVER (PARTITION BY month) * 100 AS HUGEINT)"))}
+         AS revenue_share
+FROM k
+"""

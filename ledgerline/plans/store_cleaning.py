@@ -186,6 +186,14 @@ def clean_sales(typed: DataFrame, method: str = "zscore", threshold: float = 2.0
     raise ValueError(f"unknown outlier method {method!r}")
 
 
+def build_clean_table(raw: DataFrame, method: str = "zscore", path: str | None = None) -> DataFrame:
+    """Raw lines to the clean table: accepted typed lines, enriched, with one outlier
+    treatment; written to ``path`` partitioned by ``year_id`` (so year filters prune files)
+    when a path is given, and then read back from it."""
+    cleaned = clean_sales(typed_store_sales(raw), method)
+    return replace_table(cleaned, path, ["year_id"]) if path else cleaned
+
+
 def clean_store_sales_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the clean table (z-score variant) computed from the raw lines, nothing written."""
     return clean_sales(_typed(spark, base), "zscore")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import day_text, month_index, month_start, month_text, year_text
+from ledgerline.functions.dates import day_text, hour_start, month_index, month_start, month_text, year_text
 from ledgerline.functions.numbers import MONEY, money
 from ledgerline.operators.typing import accepted, quarantined, type_with_failures
 from ledgerline.plans.shop_cohorts import COHORT_USER_COUNTS_SQL
@@ -176,7 +176,7 @@ def hourly_status_changes_stream(spark: SparkSession, source: str, max_lateness_
     late = F.col("received_at") > F.col("updated_at") + F.expr(f"INTERVAL {int(max_lateness_hours)} HOURS")
     hourly = (
         updates.withColumn("late", late)
-        .groupBy(F.date_trunc("hour", F.col("updated_at")).alias("window_start"), "status", "late")
+        .groupBy(hour_start(F.col("updated_at")).alias("window_start"), "status", "late")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
     on_time, side = tables.table("result"), tables.table("late")

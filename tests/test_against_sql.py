@@ -15,11 +15,11 @@ JOBS = {
         "monthly_order_value_per_order", "monthly_activity_by_country", "age_extreme_users", "age_extreme_counts",
         "age_extreme_counts_2019_2022", "monthly_product_profit", "lowest_profit_products_per_month",
         "top_profit_products_per_month", "trailing_daily_category_revenue", "monthly_category_kpis",
-        "category_dashboard_dataset", "category_growth_backward",
+        "category_dashboard_dataset", "category_growth_backward", "category_revenue_share",
     ],
     "ledgerline.plans.shop_cohorts": [
         "cohort_assignment", "cohort_user_counts", "cohort_retention", "cohort_retention_12_months",
-        "cohort_retention_by_traffic_source",
+        "cohort_retention_by_traffic_source", "monthly_new_and_returning_buyers",
     ],
     "ledgerline.plans.shop_quality": [
         "dedupe_shop_orders", "dedupe_shop_order_items", "validate_shop_order_items", "order_item_count_mismatch",

@@ -16,8 +16,8 @@ from ledgerline.operators.outliers import (
 from ledgerline.operators.quantiles import approx_percentiles, exact_percentiles
 from ledgerline.operators.ranking import global_dense_rank, global_tiles
 from ledgerline.operators.rfm import rfm_scores
-from ledgerline.operators.typing import type_with_failures
-from ledgerline.plans.store_cleaning import add_date_parts, cast_failure_counts, null_blank_audit
+from ledgerline.operators.typing import cast_columns, type_with_failures
+from ledgerline.plans.store_cleaning import add_date_parts, build_clean_table, cast_failure_counts, null_blank_audit
 from ledgerline.sources.schemas import STORE_SALES_RAW_COLUMNS
 
 
@@ -181,3 +181,22 @@ def test_rfm_codes(spark):
     assert [as_written[i] for i in range(1, 8)] == ["511", "411", "322", "222", "233", "144", "155"]
     high = dict(rfm_scores(metrics, high_is_best=True).select("customer_id", "rfm_score").collect())
     assert [high[i] for i in range(1, 8)] == ["555", "444", "333", "222", "222", "111", "111"]
+
+
+def test_cast_columns_modes(spark):
+    import pytest
+    raw = raw_rows(spark, quantityordered=["3", "x"])
+    assert [r.quantityordered for r in cast_columns(raw, on_error="null").collect()] == [3, None]
+    assert cast_columns(raw, on_error="quarantine").where(F.size("failed_columns") > 0).count() == 1
+    with pytest.raises(Exception, match="does not parse"):
+        cast_columns(raw, on_error="fail").collect()
+    assert cast_columns(raw_rows(spark, quantityordered=["3", ""]), on_error="fail").count() == 2
+
+
+def test_build_clean_table_round_trip(spark, table_dir):
+    raw = raw_rows(spark, quantityordered=["3", "4", "5", "x"], orderdate=["1/2/2003 0:00", "5/6/2004 1:00", None, "1/1/2003 0:00"],
+                   contactfullname=["doe-jane", "roe-rick", None, "x-y"])
+    written = build_clean_table(raw, "zscore", f"{table_dir}/clean")
+    assert written.count() == 3
+    assert sorted(r.contactlastname for r in written.collect()) == ["", "Doe", "Roe"]
+    assert build_clean_table(raw, "iqr").count() == 3
