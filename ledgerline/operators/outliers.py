@@ -84,39 +84,57 @@ def iterative_zscore_rounds(df: DataFrame, col: str, threshold: float = 3.0, max
     """Trims values with absolute z-score above ``threshold`` round after round until a round
     removes nothing; returns one dict per round (round, rows_in, mean, stddev, removed).
 
-    Removing values outside ``mean +- threshold*sd`` always leaves an interval of the original
-    values, so each round is one aggregate over the per-value counts restricted to the current
-    interval; only those few statistics reach the driver.
+    The values are reduced to per-value counts once (checkpointed). Removing values outside
+    ``mean +- threshold*sd`` always leaves the values between two bounds, so each round is
+    one aggregate over the counts: it counts what the previous round removes and, over the
+    values kept, n and the shifted sums giving the new mean and sample deviation. Only these
+    statistics reach the driver.
     """
     counts = (
         df.where(F.col(col).isNotNull())
         .groupBy(F.col(col).cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint(eager=True)
     )
-    counts = counts.checkpoint(eager=True)
-    lo, hi = None, None
     rounds: list[dict] = []
-    for number in range(1, max_rounds + 1):
-        current = counts
-        if lo is not None:
-            current = counts.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        first = current.agg(
-            F.sum("c").alias("n"), F.try_divide(F.sum(F.col("v") * F.col("c")), F.sum("c")).alias("mean")
+    lo = hi = None
+    shift = 0.0
+    removed_by_last = None
+    for number in range(1, max_rounds + 2):
+        v, c = F.col("v"), F.col("c")
+        inside = F.lit(True) if lo is None else (v >= lo) & (v <= hi)
+        kept = inside
+        out = F.lit(False)
+        if removed_by_last is not None:
+            mean, sd = removed_by_last
+            z = F.abs((v - F.lit(mean)) / F.lit(sd))
+            out = inside & (z > threshold)
+            kept = inside & (z <= threshold)
+        d = v - F.lit(shift)
+        stats = counts.agg(
+            F.sum(F.when(out, c)).alias("removed"),
+            F.sum(F.when(kept, c)).alias("n"),
+            F.sum(F.when(kept, c * d)).alias("s1"),
+            F.sum(F.when(kept, c * d * d)).alias("s2"),
+            F.min(F.when(kept, v)).alias("lo"),
+            F.max(F.when(kept, v)).alias("hi"),
         ).first()
-        n, mean = int(first["n"] or 0), first["mean"]
-        sd = None
+        if removed_by_last is not None:
+            rounds[-1]["removed"] = int(stats["removed"] or 0)
+            if rounds[-1]["removed"] == 0:
+                break
+        if number > max_rounds:
+            break
+        n = int(stats["n"] or 0)
+        mean = sd = None
+        if n:
+            mean = shift + stats["s1"] / n
         if n >= 2:
-            ss = current.agg(F.sum(F.col("c") * (F.col("v") - F.lit(mean)) ** 2)).first()[0]
-            sd = (ss / (n - 1)) ** 0.5
-        removed = 0
-        if sd:
-            z = (F.col("v") - F.lit(mean)) / F.lit(sd)
-            removed = int(current.agg(F.coalesce(F.sum(F.when(F.abs(z) > threshold, F.col("c"))), F.lit(0))).first()[0])
-        rounds.append({"round": number, "rows_in": n, "mean": mean, "stddev": sd, "removed": removed})
-        if removed == 0:
+            var = (stats["s2"] - stats["s1"] * stats["s1"] / n) / (n - 1)
+            sd = max(var, 0.0) ** 0.5
+        rounds.append({"round": number, "rows_in": n, "mean": mean, "stddev": sd, "removed": 0})
+        if not sd:
             break
-        # Values kept this round form the closed interval around the mean.
-        kept = current.where(F.abs((F.col("v") - F.lit(mean)) / F.lit(sd)) <= threshold)
-        bounds = kept.agg(F.min("v"), F.max("v")).first()
-        lo, hi = bounds[0], bounds[1]
+        removed_by_last = (mean, sd)
+        lo, hi, shift = stats["lo"], stats["hi"], mean
     return rounds

@@ -219,16 +219,20 @@ def duplicate_lines(typed: DataFrame) -> DataFrame:
     """(ordernumber, orderlinenumber) pairs found on more than one line, with the number of
     lines and of distinct typed versions among them.
 
-    Lines are first counted per distinct full row (map-side combined), so exact copies cost
-    one row each before the second, per-pair aggregate.
+    First the lines per pair are counted (map-side combined, tiny); only lines of pairs seen
+    more than once are then compared as whole rows. The repeated pairs are a left semi join
+    that adaptive execution broadcasts when they are few, so the full-row aggregate only
+    shuffles the repeated lines.
     """
+    keys = ["ordernumber", "orderlinenumber"]
     keyed = typed.where(F.col("ordernumber").isNotNull() & F.col("orderlinenumber").isNotNull())
-    versions = keyed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy("ordernumber", "orderlinenumber")
-        .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
-        .where(F.col("copies") > 1)
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    versions = (
+        keyed.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_versions"))
     )
+    return repeated.join(versions, keys).select(*keys, F.col("copies").cast("long"), "distinct_versions")
 
 
 def duplicate_store_sales_lines(spark: SparkSession, base: str) -> DataFrame:

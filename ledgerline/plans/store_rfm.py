@@ -20,21 +20,26 @@ AS_OF = "2023-07-01"
 
 
 def store_lines(spark: SparkSession, base: str, before: str | None = None) -> DataFrame:
-    """One row per order line of a customer known to the customer master.
-
-    Copies of a line are dropped, and lines of unknown customers are removed with a left
-    semi join, which never multiplies lines even if the master repeated a customer.
-    """
+    """One row per store order line (copies dropped), optionally only lines dated before ``before``."""
     lines = read_table(spark, base, "store_order_lines").select("line_id", "order_id", "customer_id", "order_date", "sales")
     if before:
         lines = lines.where(F.col("order_date") < F.lit(before).cast("date"))
+    return drop_copies(lines, "line_id")
+
+
+def known_customers(spark: SparkSession, base: str, per_customer: DataFrame) -> DataFrame:
+    """Rows of ``per_customer`` whose customer is in the customer master.
+
+    A left semi join, applied after the per-customer aggregate so it joins one row per
+    customer instead of every line, and never multiplies rows if the master repeated an id.
+    """
     customers = read_table(spark, base, "store_customer").select("customer_id")
-    return drop_copies(lines, "line_id").join(customers, "customer_id", "left_semi")
+    return per_customer.join(customers, "customer_id", "left_semi")
 
 
 def rfm_metrics(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Recency, frequency and monetary value per store customer with at least one line."""
-    return metrics_of(store_lines(spark, base), as_of)
+    return known_customers(spark, base, metrics_of(store_lines(spark, base), as_of))
 
 
 def rfm_scores(spark: SparkSession, base: str, as_of: str = AS_OF, high_is_best: bool = False) -> DataFrame:
@@ -86,7 +91,7 @@ def rfm_segment_summary(spark: SparkSession, base: str, as_of: str = AS_OF) -> D
 
 def segment_snapshot(spark: SparkSession, base: str, day: str) -> DataFrame:
     """Each customer's segment as of ``day``, from lines dated before that day only."""
-    metrics = metrics_of(store_lines(spark, base, before=day), day)
+    metrics = known_customers(spark, base, metrics_of(store_lines(spark, base, before=day), day))
     return segments_of(scores_of(metrics), read_table(spark, base, "segment_score"))
 
 

@@ -8,10 +8,12 @@ written per micro-batch into a ``batch_id=<n>`` partition that a replayed batch
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerline.functions.dates import day_text, hour_start, month_index, month_start, month_text, year_text
+from ledgerline.functions.dates import day_text, hour_start, month_number, month_start, month_text, year_text
 from ledgerline.functions.numbers import MONEY, money
 from ledgerline.operators.typing import accepted, quarantined, type_with_failures
 from ledgerline.plans.shop_cohorts import COHORT_USER_COUNTS_SQL
@@ -66,37 +68,64 @@ def monthly_buyers_orders_stream(spark: SparkSession, source: str, max_files_per
 
 # ---------------------------------------------------------------- cohorts
 
+def _cell_changes(periods: int):
+    """State function for ``applyInPandasWithState``: per buyer it keeps the set of order
+    months (as month numbers) and emits, for every change of that set, -1 for each
+    (cohort, index) cell the buyer left and +1 for each cell the buyer entered."""
+
+    def cells(months: set[int]) -> set[tuple[int, int]]:
+        if not months:
+            return set()
+        first = min(months)
+        return {(first, m - first + 1) for m in months if m - first + 1 <= periods}
+
+    def apply(key, batches, state):
+        months = set(state.get[0]) if state.exists else set()
+        before = cells(months)
+        for pdf in batches:
+            months.update(int(m) for m in pdf["month"])
+        after = cells(months)
+        state.update((sorted(months),))
+        rows = [(c, i, 1) for c, i in after - before] + [(c, i, -1) for c, i in before - after]
+        yield pd.DataFrame(rows, columns=["cohort", "index", "delta"]).astype({"cohort": "int32", "index": "int32", "delta": "int64"})
+
+    return apply
+
+
 def cohort_user_counts_stream(spark: SparkSession, source: str, periods: int = 4,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Cohort buyer counts for months 1..periods kept current from the orders export.
 
-    The state holds, per buyer, the earliest order month and the set of months with orders
-    (at most one entry per calendar month), so a late early order moves the buyer to the
-    earlier cohort. Each micro-batch recounts the cells from that state.
+    A custom stateful operator keeps, per buyer, the set of months with orders (at most one
+    entry per calendar month), so a late early order moves the buyer to the earlier cohort.
+    It emits only the cell changes of the buyers seen in a micro-batch; each micro-batch's
+    changes land in a ``batch_id=<n>`` partition (replays overwrite it), and the counts are
+    the sums of the changes. Work per micro-batch grows with the buyers in it, not with all
+    buyers.
     """
     tables = StreamTables(spark, "cohort_user_counts", source)
     orders = stream_table(spark, source, "shop_orders", max_files_per_trigger)
-    per_buyer = (
-        orders.where(F.col("user_id").isNotNull())
-        .select("user_id", month_start(F.col("created_at")).alias("month"))
-        .groupBy("user_id")
-        .agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    months = orders.where(F.col("user_id").isNotNull()).select("user_id", month_number(F.col("created_at")).alias("month"))
+    changes = months.groupBy("user_id").applyInPandasWithState(
+        _cell_changes(periods), "cohort int, index int, delta long", "months array<int>", "append",
+        GroupStateTimeout.NoTimeout,
     )
-    result = tables.table("result")
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        cells = (
-            batch.select("user_id", "cohort", F.explode("months").alias("month"))
-            .withColumn("index", month_index(F.col("month"), F.col("cohort")))
-            .where(F.col("index") <= periods)
-            .groupBy("cohort", "index")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select(month_text(F.col("cohort")).alias("cohort_date"), "index", "cnt")
-        )
-        cells.write.mode("overwrite").parquet(result)
+    log = tables.table("cell_changes")
 
-    run_available(per_buyer, tables, "complete", recount)
-    return _read_or_empty(spark, result, "cohort_date string, index int, cnt bigint")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    run_available(changes, tables, "append", record)
+    deltas = read_if_exists(spark, log)
+    if deltas is None:
+        return spark.createDataFrame([], "cohort_date string, index int, cnt bigint")
+    first_day = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"), F.lit(1))
+    return (
+        deltas.groupBy("cohort", "index").agg(F.sum("delta").alias("cnt"))
+        .where(F.col("cnt") > 0)
+        .select(month_text(first_day).alias("cohort_date"), F.col("index").cast("int").alias("index"),
+                F.col("cnt").cast("long").alias("cnt"))
+    )
 
 
 # ---------------------------------------------------------------- daily category revenue
