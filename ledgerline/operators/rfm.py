@@ -40,8 +40,13 @@ def rfm_scores(metrics: DataFrame, customer_col: str = "customer_id", tiles: int
     scored = global_tiles(scored, customer_col, "r", tiles, ascending=False, name="r_score")
     scored = global_tiles(scored, customer_col, "f", tiles, ascending=high_is_best, name="f_score")
     scored = global_tiles(scored, customer_col, "m", tiles, ascending=high_is_best, name="m_score")
+    return rfm_code(scored.select(customer_col, "r_score", "f_score", "m_score"))
+
+
+def rfm_code(scores: DataFrame) -> DataFrame:
+    """Adds ``rfm_score``: the recency, frequency and monetary digits joined as text ('511')."""
     code = F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
-    return scored.select(customer_col, "r_score", "f_score", "m_score", code.alias("rfm_score"))
+    return scores.withColumn("rfm_score", code)
 
 
 def rfm_segments(scores: DataFrame, lookup: DataFrame, customer_col: str = "customer_id") -> DataFrame:

@@ -91,13 +91,15 @@ def store_sales_cast_failures(spark: SparkSession, base: str) -> DataFrame:
     """Per typed column, missing and unparseable raw values; appended with the run time and a
     run id to the monitoring table, and returned from it."""
     counts = cast_failure_counts(raw_store_sales(spark, base))
-    run_id = uuid.uuid4().hex
+    run_id, run_at = uuid.uuid4().hex, run_timestamp()
     loc = table_location(spark, "store_sales_cast_monitor", base)
-    append_table(
-        counts.withColumn("run_id", F.lit(run_id)).withColumn("run_at", F.lit(run_timestamp()).cast("timestamp_ntz")),
-        loc,
+    stamped = counts.select(
+        "*", F.lit(run_id).alias("run_id"), F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        F.lit(run_at.date().isoformat()).alias("run_date"),
     )
-    return spark.read.parquet(loc).where(F.col("run_id") == run_id).select("column_name", "missing", "failed")
+    append_table(stamped, loc, ["run_date"])
+    this_run = (F.col("run_date") == run_at.date().isoformat()) & (F.col("run_id") == run_id)
+    return spark.read.parquet(loc).where(this_run).select("column_name", "missing", "failed")
 
 
 # ---------------------------------------------------------------- names and dates

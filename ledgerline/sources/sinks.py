@@ -34,9 +34,22 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def save_as_catalog_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Create or replace the session-catalog table ``name`` from ``df`` (as ``CREATE TABLE AS``)
+    and return it; the data lands under the catalog's warehouse folder."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def upsert_latest(

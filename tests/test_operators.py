@@ -200,3 +200,20 @@ def test_build_clean_table_round_trip(spark, table_dir):
     assert written.count() == 3
     assert sorted(r.contactlastname for r in written.collect()) == ["", "Doe", "Roe"]
     assert build_clean_table(raw, "iqr").count() == 3
+
+
+def test_text_feed_reads_like_parquet(spark, table_dir):
+    from ledgerline.sources.tables import read_store_sales_text
+    raw = raw_rows(spark, ordernumber=["10100", " 7 ", "x"], orderdate=["1/6/2003 0:00", "", "2/2/2003 1:15"],
+                   contactfullname=["doe-jane", "a,b", None])
+    raw.write.mode("overwrite").option("header", "true").csv(f"{table_dir}/raw_csv")
+    from_csv = read_store_sales_text(spark, f"{table_dir}/raw_csv", fmt="csv")
+    got = sorted(map(tuple, type_with_failures(from_csv).drop("failed_values").collect()), key=repr)
+    assert got == sorted(map(tuple, type_with_failures(raw).drop("failed_values").collect()), key=repr)
+
+
+def test_catalog_table_sink(spark):
+    from ledgerline.sources.sinks import save_as_catalog_table
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert sorted(map(tuple, save_as_catalog_table(df, "ledgerline_sink_check").collect())) == [(1, "a"), (2, "b")]
+    assert save_as_catalog_table(df.where("k = 1"), "ledgerline_sink_check").count() == 1
