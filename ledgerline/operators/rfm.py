@@ -49,11 +49,13 @@ def rfm_code(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rfm_score", code)
 
 
-def rfm_segments(scores: DataFrame, lookup: DataFrame, customer_col: str = "customer_id") -> DataFrame:
+def rfm_segments(scores: DataFrame, lookup: DataFrame, customer_col: str = "customer_id", tiles: int = 5) -> DataFrame:
     """Each customer's segment from the code lookup; codes missing from the lookup drop out.
 
-    The lookup is keyed by a code of three digits 1-5, so it holds at most 125 rows and is
+    Only lookup rows whose code is three tile digits can ever match, and the lookup holds
+    each code once, so after that filter it has at most ``tiles ** 3`` rows (125) and is
     broadcast.
     """
-    codes = lookup.select(F.col("scores").alias("rfm_score"), "segment")
+    valid = F.col("scores").rlike(f"^[1-{tiles}]{{3}}$")
+    codes = lookup.where(valid).select(F.col("scores").alias("rfm_score"), "segment")
     return scores.join(F.broadcast(codes), "rfm_score").select(customer_col, "rfm_score", "segment")
