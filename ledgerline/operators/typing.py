@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,25 +23,22 @@ STORE_SALES_TYPES: dict[str, str] = {
 
 
 def type_with_failures(raw: DataFrame, types: dict[str, str] = STORE_SALES_TYPES) -> DataFrame:
-    """Parses the columns in ``types`` and adds ``failed_columns`` (names of columns whose
-    non-empty text did not parse, in column order) and ``failed_values`` (their raw text).
+    """Parses the columns in ``types`` and adds ``failed_columns`` (names of the columns whose
+    non-empty text did not parse, in column order; empty when all parse) and, on failing rows
+    only, ``failed_values``: the raw text of every typed column, for review.
 
     Missing values (NULL, or empty once trimmed) become NULL and are not failures. Other
-    columns pass through unchanged. One row out per row in, all in one projection.
+    columns pass through unchanged. One row out per row in, all in one projection; the
+    failure details are only built for failing rows.
     """
     typed = {c: PARSERS[kind](F.col(c)) for c, kind in types.items()}
     failure = {c: (~is_missing(F.col(c))) & typed[c].isNull() for c in types}
-    failed_names = F.filter(
-        F.array(*[F.when(failure[c], F.lit(c)) for c in types]), lambda x: x.isNotNull()
-    )
-    failed_values = F.map_from_entries(
-        F.filter(
-            F.array(*[F.when(failure[c], F.struct(F.lit(c).alias("k"), F.col(c).alias("v"))) for c in types]),
-            lambda x: x.isNotNull(),
-        )
-    )
+    any_failed = reduce(lambda a, b: a | b, failure.values())
+    names = F.concat_ws(",", *[F.when(failure[c], F.lit(c)) for c in types])
+    failed_names = F.when(any_failed, F.split(names, ",")).otherwise(F.array().cast("array<string>"))
+    raw_text = F.when(any_failed, F.create_map(*chain.from_iterable((F.lit(c), F.col(c)) for c in types)))
     cols = [typed[c].alias(c) if c in typed else F.col(c) for c in raw.columns]
-    return raw.select(*cols, failed_names.alias("failed_columns"), failed_values.alias("failed_values"))
+    return raw.select(*cols, failed_names.alias("failed_columns"), raw_text.alias("failed_values"))
 
 
 def accepted(typed: DataFrame) -> DataFrame:
