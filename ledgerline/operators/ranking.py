@@ -35,20 +35,30 @@ def with_global_position(
     """Adds ``name``: the running total of ``weight`` (1 per row by default) through each row
     in the global order ``order``, which must be a total order for a deterministic result.
 
-    The range-partitioned, locally numbered rows are checkpointed, so the positions are
-    computed once even if the result is read several times or a task is retried.
+    Rows are range-partitioned on ``order``. With unit weights each partition is sorted and
+    numbered in place (no further shuffle); with weights the running sum is a window over the
+    partition. The locally numbered rows are checkpointed, so the positions are computed
+    once even if the result is read several times or a task is retried.
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = (weight if weight is not None else F.lit(1)).cast("long")
-    ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(n_parts, *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_w").over(running)).checkpoint(eager=True)
+    if weight is None:
+        ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+        part = F.spark_partition_id()
+        # The row id counts rows within the partition in sorted order; the partition index
+        # sits in its upper bits.
+        first_id = part.cast("long") * F.lit(2 ** 33)
+        local = ranged.select(
+            "*", F.lit(1).cast("long").alias("_w"), part.alias("_part"),
+            (F.monotonically_increasing_id() - first_id + 1).alias("_local"),
+        )
+    else:
+        ranged = df.withColumn("_w", weight.cast("long")).repartitionByRange(n_parts, *order)
+        ranged = ranged.withColumn("_part", F.spark_partition_id())
+        running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged.withColumn("_local", F.sum("_w").over(running))
+    local = local.checkpoint(eager=True)
     totals = local.groupBy("_part").agg(F.sum("_w").alias("_t"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
