@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import month_start, month_text
+from ledgerline.functions.numbers import COUNT_DEC, MONEY, as_count_decimal
 from ledgerline.functions.text import capitalize_first
+from ledgerline.plans.sqlparts import cents_to_money, half_up_div, hundredths_ratio
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.session import table_location
 from ledgerline.sources.schemas import SHOP_ORDER_ITEMS, SHOP_ORDERS
@@ -153,3 +156,82 @@ SELECT o.order_id,
        u.order_id IS NOT NULL AS from_feed
 FROM o LEFT JOIN (SELECT * FROM u WHERE rn = 1) u ON o.order_id = u.order_id
 """
+
+
+def return_rate_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Per product category: items sold, items returned (a return time or a 'Returned'
+    status) and the return rate in percent, half-up to 2 places.
+
+    Items are counted per product first (map-side combined, so a best-selling product costs
+    one row per task) and only those counts are joined to the products.
+    """
+    items = drop_copies(read_table(spark, base, "shop_order_items").select("id", "product_id", "status", "returned_at"), "id")
+    returned = F.col("returned_at").isNotNull() | (F.lower(F.trim("status")) == "returned")
+    per_product = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.count_if(returned).alias("_returned")
+    )
+    dims = read_table(spark, base, "shop_products").select(F.col("id").alias("product_id"), "category")
+    per_category = per_product.join(dims, "product_id").groupBy("category").agg(
+        F.sum("_items").cast("long").alias("items"), F.sum("_returned").cast("long").alias("returned_items")
+    )
+    rate = F.round(F.try_divide(as_count_decimal(F.col("returned_items")) * 100, as_count_decimal(F.col("items"))), 2)
+    return per_category.select(
+        F.col("category").alias("product_category"), "items", "returned_items", rate.cast(MONEY).alias("return_rate_pct")
+    )
+
+
+RETURN_RATE_BY_CATEGORY_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM shop_order_items WHERE product_id IS NOT NULL),
+g AS (SELECT p.category AS product_category, count(*) AS items,
+             count(*) FILTER (WHERE i.returned_at IS NOT NULL OR lower(trim(i.status)) = 'returned') AS returned_items
+      FROM i JOIN shop_products p ON i.product_id = p.id GROUP BY 1)
+SELECT product_category, CAST(items AS BIGINT) AS items, CAST(returned_items AS BIGINT) AS returned_items,
+       {hundredths_ratio("100 * CAST(returned_items AS HUGEINT)", "CAST(items AS HUGEINT)")} AS return_rate_pct
+FROM g
+"""
+
+
+def order_fulfilment_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of order creation: orders, shipped orders, delivered orders and the mean
+    hours from creation to shipping and to delivery (half-up to 2 places), one row per order."""
+    orders = drop_copies(
+        read_table(spark, base, "shop_orders").select("order_id", "created_at", "shipped_at", "delivered_at"), "order_id"
+    )
+    to_ship = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("shipped_at"))
+    to_deliver = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("delivered_at"))
+
+    def mean_hours(micros):
+        total = F.sum(micros).cast(COUNT_DEC)
+        return F.round(F.try_divide(total, (F.count(micros) * F.lit(3600 * 10**6)).cast(COUNT_DEC)), 2).cast(MONEY)
+
+    return (
+        orders.groupBy(month_start(F.col("created_at")).alias("m"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("shipped_at").alias("shipped_orders"),
+            F.count("delivered_at").alias("delivered_orders"),
+            mean_hours(to_ship).alias("avg_hours_to_ship"),
+            mean_hours(to_deliver).alias("avg_hours_to_deliver"),
+        )
+        .select(month_text(F.col("m")).alias("month_year"), "orders", "shipped_orders", "delivered_orders",
+                "avg_hours_to_ship", "avg_hours_to_deliver")
+    )
+
+
+def _mean_hours_sql(end: str) -> str:
+    micros = f"date_diff('microsecond', created_at, {end})"
+    return (
+        f"CASE WHEN count({end}) = 0 THEN NULL ELSE "
+        + cents_to_money(half_up_div(f"100 * CAST(sum({micros}) AS HUGEINT)", f"CAST(3600000000 AS HUGEINT) * count({end})"))
+        + " END"
+    )
+
+
+ORDER_FULFILMENT_TIMES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, created_at, shipped_at, delivered_at FROM shop_orders)
+SELECT strftime(created_at, '%Y-%m') AS month_year, count(*) AS orders, count(shipped_at) AS shipped_orders,
+       count(delivered_at) AS delivered_orders,
+       {_mean_hours_sql('shipped_at')} AS avg_hours_to_ship,
+       {_mean_hours_sql('delivered_at')} AS avg_hours_to_deliver
+FROM o GROUP BY 1
+"""

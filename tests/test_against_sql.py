@@ -23,7 +23,7 @@ JOBS = {
     ],
     "ledgerline.plans.shop_quality": [
         "dedupe_shop_orders", "dedupe_shop_order_items", "validate_shop_order_items", "order_item_count_mismatch",
-        "order_current_status",
+        "order_current_status", "return_rate_by_category", "order_fulfilment_times",
     ],
     "ledgerline.plans.store_cleaning": [
         "type_store_sales", "store_sales_null_audit", "store_sales_cast_failures", "split_contact_names",
