@@ -58,9 +58,9 @@ def upsert_latest(
     """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` the row with the
     greatest ``version_cols`` (compared left to right).
 
-    Re-applying the same rows changes nothing, so the merge is idempotent. The merged state
-    is checkpointed before the table is replaced, because a Parquet table cannot be
-    overwritten while it is being read.
+    Re-applying the same rows changes nothing, so the merge is idempotent. When the table
+    already exists the merged state is checkpointed before the table is replaced, because a
+    Parquet table cannot be overwritten while it is being read.
     """
     merged = new_rows
     existing = read_if_exists(spark, path)
@@ -73,8 +73,9 @@ def upsert_latest(
         .select(key, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
         .select(*new_rows.columns)
     )
-    require_checkpoint_dir(spark)
-    latest = latest.checkpoint(eager=True)
+    if existing is not None:
+        require_checkpoint_dir(spark)
+        latest = latest.checkpoint(eager=True)
     latest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerline.plans import shop_cohorts, shop_quality, shop_reports
 from ledgerline.plans.shop_reports import category_growth
