@@ -203,16 +203,19 @@ def clean_store_sales_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_store_sales(spark: SparkSession, base: str) -> DataFrame:
     """The cleaning job: type (writing accepted and quarantined lines), enrich, replace
-    z-score outlier quantities once, and save as the clean table, replaced on re-runs.
-    The raw table is never modified."""
+    z-score outlier quantities once, and save as the clean table partitioned by ``year_id``
+    (reports filtering on a year read only that year's files), replaced on re-runs. The raw
+    table is never modified."""
     cleaned = clean_sales(type_store_sales(spark, base), "zscore")
-    return replace_table(cleaned, table_location(spark, "store_sales_clean", base))
+    written = replace_table(cleaned, table_location(spark, "store_sales_clean", base), ["year_id"])
+    return written.select(*cleaned.columns)
 
 
 def clean_store_sales_iqr(spark: SparkSession, base: str) -> DataFrame:
     """The alternative cleaning job deleting lines outside the box-plot fences."""
     cleaned = clean_sales(type_store_sales(spark, base), "iqr")
-    return replace_table(cleaned, table_location(spark, "store_sales_clean_iqr", base))
+    written = replace_table(cleaned, table_location(spark, "store_sales_clean_iqr", base), ["year_id"])
+    return written.select(*cleaned.columns)
 
 
 # ---------------------------------------------------------------- duplicates
