@@ -28,17 +28,18 @@ def read_store_sales_text(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.format(fmt).load(path)
 
 
-def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1,
+                 fmt: str = "parquet") -> DataFrame:
     """Streaming read of table ``name`` from ``location`` in file order, with its declared schema.
 
-    ``location`` is a landing folder (or a glob) into which the export drops Parquet files;
-    each micro-batch takes at most ``max_files_per_trigger`` new files, oldest first.
+    ``location`` is a landing folder (or a glob) into which the export drops files, Parquet
+    by default or delimited text with a header line (``fmt='csv'``); each micro-batch takes
+    at most ``max_files_per_trigger`` new files, oldest first.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(location)
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":
+        return reader.option("header", "true").csv(location)
+    return reader.format(fmt).load(location)
 
 
 def stream_location(base: str, name: str) -> str:

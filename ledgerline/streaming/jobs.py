@@ -283,16 +283,18 @@ def monthly_category_kpis_stream(spark: SparkSession, items_source: str, orders_
 CLEAN_COLUMNS = list(STORE_SALES_RAW_COLUMNS) + ["contactlastname", "contactfirstname", "qtr_id", "month_id", "year_id"]
 
 
-def clean_store_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def clean_store_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+                             fmt: str = "parquet") -> DataFrame:
     """Types, splits and dates raw store lines as they arrive; accepted lines are appended to
     the clean table and failing lines to the quarantine table (with the failing columns).
 
     Each micro-batch writes its rows into ``batch_id=<n>`` partitions of both tables, which a
-    replayed batch overwrites, so a restart neither loses nor repeats lines. The z-score
-    outlier step needs statistics of the whole table and is left to the batch job.
+    replayed batch overwrites, so a restart neither loses nor repeats lines. The feed may be
+    Parquet or delimited text (``fmt='csv'``). The z-score outlier step needs statistics of
+    the whole table and is left to the batch job.
     """
     tables = StreamTables(spark, "clean_store_sales", source)
-    raw = stream_table(spark, source, "store_sales_raw", max_files_per_trigger)
+    raw = stream_table(spark, source, "store_sales_raw", max_files_per_trigger, fmt)
     clean, quarantine = tables.table("clean"), tables.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:

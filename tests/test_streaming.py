@@ -107,3 +107,18 @@ def test_late_older_change_does_not_replace_newer(spark, scratch):
     spark.createDataFrame(older + newer, schema).write.mode("append").parquet(landing)
     got = [tuple(r) for r in jobs.order_status_stream(spark, landing).collect()]
     assert got == [(1, "Returned", datetime(2021, 8, 9))]
+
+
+def test_clean_sales_stream_from_text_files(spark, scratch):
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    cols = SCHEMAS["store_sales_raw"].names
+    def line(**values):
+        return tuple(values.get(c) for c in cols)
+    first = [line(ordernumber="1", quantityordered=" 5 ", orderdate="2/24/2004 0:00", contactfullname="doe-jane")]
+    second = [line(ordernumber="2", quantityordered="n/a", orderdate="2/24/2004 0:00"),
+              line(ordernumber="3", quantityordered="7", orderdate="3/1/2005 13:45", contactfullname="ROE")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, SCHEMAS["store_sales_raw"]).coalesce(1).write.mode("append").option("header", "true").csv(landing)
+        clean = jobs.clean_store_sales_stream(spark, landing, fmt="csv")
+    got = sorted((r.ordernumber, r.quantityordered, r.contactlastname, r.qtr_id) for r in clean.collect())
+    assert got == [(1, 5, "Doe", 1), (3, 7, "ROE", 1)]
