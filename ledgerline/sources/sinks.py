@@ -52,32 +52,44 @@ def save_as_catalog_table(df: DataFrame, name: str, partition_by: list[str] | No
     return df.sparkSession.table(name)
 
 
+BUCKET = "_bucket"
+
+
 def upsert_latest(
-    spark: SparkSession, new_rows: DataFrame, path: str, key: str, version_cols: list[str]
+    spark: SparkSession, new_rows: DataFrame, path: str, key: str, version_cols: list[str], buckets: int = 64
 ) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` the row with the
     greatest ``version_cols`` (compared left to right).
 
-    Re-applying the same rows changes nothing, so the merge is idempotent. When the table
-    already exists the merged state is checkpointed before the table is replaced, because a
-    Parquet table cannot be overwritten while it is being read.
+    The table is partitioned into ``buckets`` hash buckets of the key. Only the buckets that
+    the new rows touch are read, merged and replaced (dynamic partition overwrite), so a
+    small batch of changes rewrites a small part of a large table. Re-applying the same rows
+    changes nothing. When the table already exists the merged buckets are checkpointed
+    before they are replaced, because a Parquet table cannot be overwritten while it is
+    being read.
     """
-    merged = new_rows
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = new_rows.withColumn(BUCKET, bucket)
+    merged = incoming
     existing = read_if_exists(spark, path)
     if existing is not None:
-        merged = existing.select(*new_rows.columns).unionByName(new_rows)
+        # At most ``buckets`` small integers reach the driver, to prune the read to them.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return existing.drop(BUCKET)
+        kept = existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+        merged = kept.unionByName(incoming)
     others = [c for c in new_rows.columns if c != key and c not in version_cols]
     latest = (
-        merged.groupBy(key)
+        merged.groupBy(BUCKET, key)
         .agg(F.max(F.struct(*version_cols, *others)).alias("_v"))
-        .select(key, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
-        .select(*new_rows.columns)
+        .select(BUCKET, key, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
     )
     if existing is not None:
         require_checkpoint_dir(spark)
         latest = latest.checkpoint(eager=True)
-    latest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return spark.read.parquet(path).select(*new_rows.columns)
 
 
 def run_timestamp() -> datetime:
