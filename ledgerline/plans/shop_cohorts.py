@@ -31,9 +31,10 @@ def cohort_user_counts(spark: SparkSession, base: str, periods: int = 4) -> Data
 
 
 def cohort_retention(spark: SparkSession, base: str, periods: int = 4) -> DataFrame:
-    """Per cohort, the share of month-1 buyers ordering in months 1..``periods`` as '66.67%' text."""
+    """Per cohort, the share of month-1 buyers ordering in months 1..``periods`` as '66.67%'
+    text, by cohort month."""
     counts = cohort_user_counts(spark, base, periods)
-    return retention_rates(cohort_matrix(counts, periods), periods)
+    return retention_rates(cohort_matrix(counts, periods), periods).orderBy("cohort_date")
 
 
 def cohort_retention_12_months(spark: SparkSession, base: str) -> DataFrame:

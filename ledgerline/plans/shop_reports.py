@@ -62,14 +62,14 @@ def monthly_activity(orders: DataFrame, start: str | None = None, end: str | Non
 
 
 def monthly_buyers_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct buyers and orders per calendar month of order creation, all statuses."""
-    return monthly_activity(read_table(spark, base, "shop_orders"))
+    """Distinct buyers and orders per calendar month of order creation, all statuses, by month."""
+    return monthly_activity(read_table(spark, base, "shop_orders")).orderBy("month_year")
 
 
 def monthly_buyers_orders_completed(spark: SparkSession, base: str, start: str = "2019-01-01",
                                     end: str = "2022-05-01", status: str = "complete") -> DataFrame:
-    """Distinct buyers and completed orders per month in ``[start, end)``."""
-    return monthly_activity(read_table(spark, base, "shop_orders"), start, end, status)
+    """Distinct buyers and completed orders per month in ``[start, end)``, by month."""
+    return monthly_activity(read_table(spark, base, "shop_orders"), start, end, status).orderBy("month_year")
 
 
 MONTHLY_BUYERS_ORDERS_SQL = """
@@ -112,6 +112,7 @@ def monthly_order_value(spark: SparkSession, base: str, end: str = "2022-05-01")
             money(F.avg(F.col("sale_price") * F.col("num_of_item"))).alias("average_order_value"),
         )
         .select(month_text(F.col("m")).alias("month_year"), "distinct_users", "average_order_value")
+        .orderBy("month_year")
     )
 
 
@@ -124,6 +125,7 @@ def monthly_order_value_per_order(spark: SparkSession, base: str, end: str = "20
         joined.groupBy(month_start(F.col("created_at")).alias("m"))
         .agg(F.count_distinct("user_id").alias("distinct_users"), money(value).alias("average_order_value"))
         .select(month_text(F.col("m")).alias("month_year"), "distinct_users", "average_order_value")
+        .orderBy("month_year")
     )
 
 
@@ -282,7 +284,7 @@ def ranked_products(profit: DataFrame, k: int = 5, ascending: bool = True) -> Da
     """Products in the ``k`` lowest (or highest) dense profit ranks of each month; ties can
     return more than ``k`` products. NULL profit ranks after all others."""
     ranked = dense_rank_within(profit, ["month_year"], "profit", ascending, name="rank_per_month")
-    return ranked.where(F.col("rank_per_month") <= k)
+    return ranked.where(F.col("rank_per_month") <= k).orderBy("month_year", "rank_per_month", "product_id")
 
 
 def lowest_profit_products_per_month(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -347,6 +349,7 @@ def trailing_daily_category_revenue(spark: SparkSession, base: str, as_of: str =
         .groupBy("d", "category")
         .agg(F.sum("_rev").cast(MONEY).alias("revenue"))
         .select(day_text(F.col("d")).alias("dates"), F.col("category").alias("product_categories"), "revenue")
+        .orderBy("dates", "product_categories")
     )
 
 

@@ -35,7 +35,8 @@ def rank_months(clean: DataFrame, top: int | None = None) -> DataFrame:
     """Months of each year ranked by revenue, highest first (``r``); ``top`` keeps ranks <= top."""
     dated = clean.where(F.col("year_id").isNotNull() & F.col("month_id").isNotNull())
     ranked = dense_rank_within(revenue_by(dated, ["year_id", "month_id"]), ["year_id"], "revenue", False, "r")
-    return ranked.where(F.col("r") <= top) if top else ranked
+    ranked = ranked.where(F.col("r") <= top) if top else ranked
+    return ranked.orderBy("year_id", "r", "month_id")
 
 
 def monthly_revenue_rank_per_year(spark: SparkSession, base: str) -> DataFrame:

@@ -162,3 +162,16 @@ def test_upsert_rewrites_only_touched_buckets(spark, table_dir):
     assert 1 <= len(changed) <= 2 and len(after) == len(before)
     got = dict((r.k, (r.v, r.s)) for r in table.collect())
     assert len(got) == 200 and got[7] == (5, "b") and got[8] == (2, "a")
+
+
+def test_reports_come_sorted(spark):
+    from tests.conftest import data_dir
+    base = data_dir("sf0.01")
+    months = [r.month_year for r in shop_reports.monthly_buyers_orders(spark, base).collect()]
+    assert months == sorted(months)
+    cohorts = [r.cohort_date for r in shop_cohorts.cohort_retention(spark, base).collect()]
+    assert cohorts == sorted(cohorts)
+    ranked = [(r.month_year, r.rank_per_month) for r in shop_reports.lowest_profit_products_per_month(spark, base).collect()]
+    assert ranked == sorted(ranked)
+    days = [r.dates for r in shop_reports.trailing_daily_category_revenue(spark, base).collect()]
+    assert days == sorted(days)
