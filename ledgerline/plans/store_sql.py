@@ -112,7 +112,6 @@ def _zscore_sql(threshold: float) -> str:
 QUANTITY_ZSCORE_OUTLIERS_SQL = _zscore_sql(2)
 QUANTITY_ZSCORE_OUTLIERS_3_SQL = _zscore_sql(3)
 
-_OTHER = [c for c in STORE_SALES_RAW_COLUMNS]
 _CLEAN_COLS = ", ".join(
     ("CASE WHEN s.sd > 0 AND abs((quantityordered - s.mean) / s.sd) > 2 "
      "THEN CAST(round(s.mean) AS INTEGER) ELSE quantityordered END AS quantityordered")

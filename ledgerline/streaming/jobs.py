@@ -17,6 +17,7 @@ from ledgerline.functions.dates import day_text, hour_start, month_number, month
 from ledgerline.functions.numbers import MONEY, money
 from ledgerline.operators.typing import accepted, quarantined, type_with_failures
 from ledgerline.plans.shop_cohorts import COHORT_USER_COUNTS_SQL
+from ledgerline.plans.shop_quality import latest_changes
 from ledgerline.plans.shop_reports import MONTHLY_BUYERS_ORDERS_SQL, MONTHLY_CATEGORY_KPIS_SQL
 from ledgerline.plans.store_cleaning import enrich
 from ledgerline.plans.store_sql import ENRICHED_CTE
@@ -177,11 +178,7 @@ def order_status_stream(spark: SparkSession, source: str, max_files_per_trigger:
     one and replaying a batch changes nothing.
     """
     tables = StreamTables(spark, "order_status", source)
-    updates = stream_table(spark, source, "shop_order_updates", max_files_per_trigger)
-    version = F.struct("updated_at", "received_at", "update_id", "status")
-    latest = updates.groupBy("order_id").agg(F.max(version).alias("_v")).select(
-        "order_id", "_v.status", "_v.updated_at", "_v.received_at", "_v.update_id"
-    )
+    latest = latest_changes(stream_table(spark, source, "shop_order_updates", max_files_per_trigger))
     status_table = tables.table("status")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
