@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import money
+from ledgerline.operators.dedupe import drop_copies
 from ledgerline.operators.ranking import dense_rank_within, global_dense_rank
 from ledgerline.plans.store_cleaning import clean_store_sales_rows
 from ledgerline.plans.store_sql import CLEAN_CTE
+from ledgerline.sources.tables import read_table
 
 
 def revenue_by(clean: DataFrame, dims: list[str]) -> DataFrame:
@@ -126,3 +128,41 @@ r AS (SELECT year_id, productline, 'UK' AS country, revenue,
              CAST(dense_rank() OVER (PARTITION BY year_id ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS r FROM g)
 SELECT * FROM r WHERE r = 1
 """
+
+
+def revenue_by_customer_country(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer country (as in the customer master) and order year: customers, orders and
+    revenue of the typed store order lines (copies of a line once; lines of customers missing
+    from the master left out).
+
+    Lines are first summed per (customer, year, order), so the customer join sees one row per
+    order and a customer with a very long history is spread over its orders.
+    """
+    lines = drop_copies(
+        read_table(spark, base, "store_order_lines").select("line_id", "order_id", "customer_id", "order_date", "sales"),
+        "line_id",
+    )
+    per_order = lines.groupBy("customer_id", F.year("order_date").alias("year"), "order_id").agg(
+        F.sum("sales").alias("_sales")
+    )
+    customers = read_table(spark, base, "store_customer").select("customer_id", "country")
+    return (
+        per_order.join(customers, "customer_id")
+        .groupBy("country", "year")
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_distinct("order_id").alias("orders"),
+            money(F.sum("_sales")).alias("revenue"),
+        )
+        .orderBy("country", "year")
+    )
+
+
+REVENUE_BY_CUSTOMER_COUNTRY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM store_order_lines)
+SELECT c.country, CAST(year(l.order_date) AS INTEGER) AS year,
+       count(DISTINCT l.customer_id) AS customers, count(DISTINCT l.order_id) AS orders,
+       CAST(sum(l.sales) AS DECIMAL(18,2)) AS revenue
+FROM l JOIN store_customer c ON l.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
