@@ -137,3 +137,30 @@ SELECT v.ordernumber, v.orderlinenumber, CAST(v.n AS BIGINT) AS copies, CAST(d.d
 FROM v JOIN d ON v.ordernumber = d.ordernumber AND v.orderlinenumber = d.orderlinenumber
 WHERE v.n > 1
 """
+
+# Each round keeps the values between the previous round's kept minimum and maximum, so the
+# rounds are a recursive walk over those bounds.
+ITERATIVE_ZSCORE_TRIMMING_SQL = f"""
+WITH RECURSIVE {TYPED_CTE},
+v AS (SELECT CAST(quantityordered AS DOUBLE) AS x FROM typed WHERE quantityordered IS NOT NULL),
+r AS (
+  SELECT 1 AS round, CAST('-inf' AS DOUBLE) AS lo, CAST('inf' AS DOUBLE) AS hi
+  UNION ALL
+  SELECT r.round + 1, k.klo, k.khi
+  FROM r, LATERAL (
+    SELECT min(x) FILTER (WHERE abs((x - s.m) / s.sd) <= 3) AS klo,
+           max(x) FILTER (WHERE abs((x - s.m) / s.sd) <= 3) AS khi,
+           count(*) FILTER (WHERE abs((x - s.m) / s.sd) > 3) AS removed
+    FROM v, (SELECT avg(x) AS m, stddev_samp(x) AS sd FROM v WHERE x BETWEEN r.lo AND r.hi) s
+    WHERE x BETWEEN r.lo AND r.hi AND s.sd > 0
+  ) k
+  WHERE k.removed > 0
+)
+SELECT r.round, st.n AS rows_in, st.m AS mean, st.sd AS stddev, CAST(coalesce(st.removed, 0) AS BIGINT) AS removed
+FROM r, LATERAL (
+  SELECT count(*) AS n, avg(x) AS m, stddev_samp(x) AS sd,
+         count(*) FILTER (WHERE abs((x - (SELECT avg(x) FROM v WHERE x BETWEEN r.lo AND r.hi)) /
+                               (SELECT stddev_samp(x) FROM v WHERE x BETWEEN r.lo AND r.hi)) > 3) AS removed
+  FROM v WHERE x BETWEEN r.lo AND r.hi
+) st
+"""

@@ -29,6 +29,7 @@ JOBS = {
         "type_store_sales", "store_sales_null_audit", "store_sales_cast_failures", "split_contact_names",
         "split_contact_names_lower", "quantity_iqr_bounds", "quantity_iqr_outliers", "quantity_zscore_outliers",
         "quantity_zscore_outliers_3", "clean_store_sales", "clean_store_sales_iqr", "duplicate_store_sales_lines",
+        "iterative_zscore_trimming",
     ],
     "ledgerline.plans.store_reports": [
         "revenue_by_line_year_dealsize", "revenue_by_country_quarter", "monthly_revenue_rank_per_year",
