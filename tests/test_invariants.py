@@ -111,3 +111,17 @@ def test_name_split_matches_the_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     last, first = split_contact_name(F.col("s"))
     assert [tuple(r) for r in df.select(last, first).collect()] == [py_split(v) for v in values]
+
+
+def test_typed_and_quarantined_lines_add_up(spark, base):
+    accepted = store_cleaning.type_store_sales(spark, base)
+    quarantine = store_cleaning.store_sales_quarantine(spark, base)
+    raw = store_cleaning.raw_store_sales(spark, base)
+    assert accepted.count() + quarantine.count() == raw.count() and quarantine.count() > 0
+    assert quarantine.where(F.size("failed_columns") == 0).count() == 0
+
+
+def test_monitoring_table_keeps_every_run(spark, base):
+    first = sorted(map(tuple, store_cleaning.store_sales_cast_failures(spark, base).collect()))
+    second = sorted(map(tuple, store_cleaning.store_sales_cast_failures(spark, base).collect()))
+    assert first == second and len(first) == 7

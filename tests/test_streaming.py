@@ -122,3 +122,23 @@ def test_clean_sales_stream_from_text_files(spark, scratch):
         clean = jobs.clean_store_sales_stream(spark, landing, fmt="csv")
     got = sorted((r.ordernumber, r.quantityordered, r.contactlastname, r.qtr_id) for r in clean.collect())
     assert got == [(1, 5, "Doe", 1), (3, 7, "ROE", 1)]
+
+
+def test_side_tables_of_streams(spark, folder, duck, scratch):
+    from ledgerline.streaming.runner import StreamTables
+    updates, drops = land(spark, folder, "shop_order_updates", 2, scratch)
+    for d in drops:
+        d()
+        jobs.hourly_status_changes_stream(spark, updates)
+    late = spark.read.parquet(StreamTables(spark, "hourly_status_changes", updates).table("late"))
+    want = duck.execute(
+        "SELECT count(DISTINCT update_id) FROM shop_order_updates WHERE received_at > updated_at + INTERVAL 48 HOURS"
+    ).fetchone()[0]
+    assert late.agg(F.sum("changes")).first()[0] == want and want > 0
+    raw, drops = land(spark, folder, "store_sales_raw", 2, scratch)
+    for d in drops:
+        d()
+        clean = jobs.clean_store_sales_stream(spark, raw)
+    quarantine = spark.read.parquet(StreamTables(spark, "clean_store_sales", raw).table("quarantine"))
+    total = duck.execute("SELECT count(*) FROM store_sales_raw").fetchone()[0]
+    assert clean.count() + quarantine.count() == total and quarantine.where(F.size("failed_columns") == 0).count() == 0
