@@ -25,8 +25,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as the whole content of the Parquet table at ``path`` and read it back.
 
     A re-run replaces the table rather than appending to it. Returning the written table
-    means later steps read durable files, not the lineage that produced them.
+    means later steps read durable files, not the lineage that produced them. Partitioned
+    tables are rebalanced on the partition columns first, so each partition value lands in
+    a few well-sized files; adaptive execution splits a partition value holding a large
+    share of the rows over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
