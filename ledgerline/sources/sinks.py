@@ -93,6 +93,8 @@ def upsert_latest(
     if existing is not None:
         require_checkpoint_dir(spark)
         latest = latest.checkpoint(eager=True)
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        latest = latest.hint("rebalance", BUCKET)
     latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path).select(*new_rows.columns)
 
