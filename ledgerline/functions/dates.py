@@ -42,6 +42,13 @@ def at_midnight(day: str) -> Column:
     return F.lit(day).cast("date").cast("timestamp_ntz")
 
 
+def wall_clock(moment) -> Column:
+    """Literal timestamp without zone for a date, ``datetime`` or ISO text, independent of the
+    session time zone (a plain ``lit`` of a datetime is an instant in the session zone)."""
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the hour of a timestamp without zone, computed without any time-zone cast."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

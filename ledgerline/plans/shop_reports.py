@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import day_text, month_start, month_text, year_text
+from ledgerline.functions.dates import day_text, month_start, month_text, wall_clock, year_text
 from ledgerline.functions.numbers import MONEY, as_count_decimal, money, percent_text
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.operators.ranking import dense_rank_within
@@ -26,10 +26,6 @@ from ledgerline.sources.sinks import replace_table
 from ledgerline.sources.tables import read_table
 
 
-def _ts(day: str) -> datetime:
-    return datetime.fromisoformat(day)
-
-
 def add_calendar_months(day: date, months: int) -> date:
     """``day`` moved by whole calendar months, clamped to the last day of a shorter month."""
     total = day.year * 12 + day.month - 1 + months
@@ -49,9 +45,9 @@ def monthly_activity(orders: DataFrame, start: str | None = None, end: str | Non
     """
     rows = orders.select("order_id", "user_id", "created_at", "status")
     if start:
-        rows = rows.where(F.col("created_at") >= F.lit(_ts(start)))
+        rows = rows.where(F.col("created_at") >= wall_clock(start))
     if end:
-        rows = rows.where(F.col("created_at") < F.lit(_ts(end)))
+        rows = rows.where(F.col("created_at") < wall_clock(end))
     if status:
         rows = rows.where(F.lower(F.trim("status")) == status.strip().lower())
     return (
@@ -96,7 +92,7 @@ GROUP BY 1
 def _items_with_orders(spark: SparkSession, base: str, end: str | None) -> DataFrame:
     orders = read_table(spark, base, "shop_orders").select("order_id", "user_id", "created_at", "num_of_item")
     if end:
-        orders = orders.where(F.col("created_at") < F.lit(_ts(end)))
+        orders = orders.where(F.col("created_at") < wall_clock(end))
     items = read_table(spark, base, "shop_order_items").select("id", "order_id", "sale_price")
     return drop_copies(items, "id").join(drop_copies(orders, "order_id"), "order_id")
 
@@ -224,7 +220,7 @@ def age_extreme_counts_2019_2022(spark: SparkSession, base: str, start: str = "2
     """As :func:`age_extreme_counts` among users who signed up in ``[start, end)``."""
     users = (
         read_table(spark, base, "shop_users")
-        .where((F.col("created_at") >= F.lit(_ts(start))) & (F.col("created_at") < F.lit(_ts(end))))
+        .where((F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(end)))
         .select("id", "first_name", "last_name", "gender", "age")
     )
     return count_extremes(age_extremes(users))
@@ -334,7 +330,7 @@ def trailing_daily_category_revenue(spark: SparkSession, base: str, as_of: str =
     end = datetime.combine(day + timedelta(days=1), datetime.min.time())
     items = (
         read_table(spark, base, "shop_order_items")
-        .where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+        .where((F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(end)))
         .select("id", "product_id", "created_at", "sale_price")
     )
     per = (

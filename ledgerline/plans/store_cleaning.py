@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.dates import wall_clock
 from ledgerline.functions.text import split_contact_name
 from ledgerline.operators.outliers import (
     drop_iqr_outliers, iqr_bounds, iqr_outliers, iterative_zscore_rounds, replace_zscore_outliers, zscore_outliers,
@@ -94,7 +95,7 @@ def store_sales_cast_failures(spark: SparkSession, base: str) -> DataFrame:
     run_id, run_at = uuid.uuid4().hex, run_timestamp()
     loc = table_location(spark, "store_sales_cast_monitor", base)
     stamped = counts.select(
-        "*", F.lit(run_id).alias("run_id"), F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        "*", F.lit(run_id).alias("run_id"), wall_clock(run_at).alias("run_at"),
         F.lit(run_at.date().isoformat()).alias("run_date"),
     )
     append_table(stamped, loc, ["run_date"])

@@ -125,3 +125,22 @@ def test_monitoring_table_keeps_every_run(spark, base):
     first = sorted(map(tuple, store_cleaning.store_sales_cast_failures(spark, base).collect()))
     second = sorted(map(tuple, store_cleaning.store_sales_cast_failures(spark, base).collect()))
     assert first == second and len(first) == 7
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_results_do_not_depend_on_session_time_zone(spark, base, zone):
+    from tests.conftest import assert_same_rows, duck_for
+    duck = duck_for(base)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        for job, sql in [
+            (shop_reports.monthly_buyers_orders_completed, shop_reports.MONTHLY_BUYERS_ORDERS_COMPLETED_SQL),
+            (shop_reports.monthly_order_value, shop_reports.MONTHLY_ORDER_VALUE_SQL),
+            (shop_reports.trailing_daily_category_revenue, shop_reports.TRAILING_DAILY_CATEGORY_REVENUE_SQL),
+            (shop_cohorts.cohort_assignment, shop_cohorts.COHORT_ASSIGNMENT_SQL),
+            (store_rfm.shop_rfm_segments, store_rfm.SHOP_RFM_SEGMENTS_SQL),
+        ]:
+            assert_same_rows(job(spark, base), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
