@@ -217,3 +217,11 @@ def test_catalog_table_sink(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     assert sorted(map(tuple, save_as_catalog_table(df, "ledgerline_sink_check").collect())) == [(1, "a"), (2, "b")]
     assert save_as_catalog_table(df.where("k = 1"), "ledgerline_sink_check").count() == 1
+
+
+def test_command_line_runner(spark, table_dir, capsys):
+    from tests.conftest import data_dir
+    from ledgerline.__main__ import main
+    main(["plans.shop_reports.monthly_buyers_orders", data_dir("sf0.001"), "--show", "2", "--save", f"{table_dir}/out"])
+    assert "month_year" in capsys.readouterr().out
+    assert spark.read.parquet(f"{table_dir}/out").count() > 0
