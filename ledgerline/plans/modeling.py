@@ -24,8 +24,9 @@ from ledgerline.sources.tables import read_table
 def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, key: str = "customer_id") -> DataFrame:
     """Clusters customers by standardised recency, frequency and spend with k-means.
 
-    Returns ``key, r, f, m, cluster`` (0..k-1) and ``distance``, the Euclidean distance to the
-    cluster centre in standardised units. Customers without a spend total use 0.
+    Returns ``key, r, f, m, cluster`` (0..k-1), ``distance`` (Euclidean distance to the
+    cluster centre in standardised units) and the cluster's size and mean recency, frequency
+    and spend, so clusters read like segments. Customers without a spend total use 0.
     """
     feats = metrics.select(
         key, "r", "f", "m",
@@ -43,7 +44,15 @@ def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, key: str = "c
     dist = F.sqrt(F.aggregate(
         F.zip_with(F.col("_xa"), chosen, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
     ))
-    return scored.select(key, "r", "f", "m", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    members = scored.select(key, "r", "f", "m", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    profile = members.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("cluster_size"), F.avg("r").alias("cluster_avg_r"),
+        F.avg("f").alias("cluster_avg_f"), F.avg(F.col("m").cast("double")).alias("cluster_avg_m"),
+    )
+    # One row per cluster: k rows.
+    return members.join(F.broadcast(profile), "cluster").select(
+        key, "r", "f", "m", "cluster", "distance", "cluster_size", "cluster_avg_r", "cluster_avg_f", "cluster_avg_m"
+    )
 
 
 def rfm_kmeans_segments(spark: SparkSession, base: str, k: int = 4, as_of: str = AS_OF, seed: int = 7) -> DataFrame:
