@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"ledgerline.{module_name}"), func_name)
-    builder = SparkSession.builder.appName(f"ledgerline {func_name}")
+    # The web UI stays off unless asked for with --conf spark.ui.enabled=true.
+    builder = SparkSession.builder.appName(f"ledgerline {func_name}").config("spark.ui.enabled", "false")
     for pair in args.conf:
         key, _, value = pair.partition("=")
         builder = builder.config(key, value)

@@ -68,8 +68,18 @@ def duck(folder):
     return duck_for(folder)
 
 
+DUCK_TO_SPARK = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp_ntz", "DATE": "date", "DECIMAL(18,2)": "decimal(18,2)",
+}
+
+
 @pytest.mark.parametrize("module_name,name", CASES, ids=[n for _, n in CASES])
 def test_job_matches_statement(spark, folder, duck, module_name, name):
     module = importlib.import_module(module_name)
     df = getattr(module, name)(spark, folder)
-    assert_same_rows(df, duck, statement_for(module, name))
+    sql = statement_for(module, name)
+    assert_same_rows(df, duck, sql)
+    described = duck.execute(f"DESCRIBE {sql}").fetchall()
+    want = [DUCK_TO_SPARK.get(row[1], row[1]) for row in described]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == want

@@ -60,6 +60,7 @@ def test_approx_top_products(spark, base):
 
 
 def test_kmeans_finds_separated_groups(spark):
+    # Made-up customer metrics in three well-separated groups.
     rng = random.Random(2)
     centres = [(10, 40, 5000), (300, 3, 200), (700, 1, 50)]
     rows = []
@@ -75,6 +76,7 @@ def test_kmeans_finds_separated_groups(spark):
 
 
 def test_trend_forecast_matches_least_squares(spark):
+    # Made-up monthly revenue for the test.
     months = ["2021-01", "2021-02", "2021-04", "2021-05", "2021-08"]
     values = [100.0, 130.0, 150.0, 170.0, 260.0]
     kpis = spark.createDataFrame(

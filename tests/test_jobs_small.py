@@ -1,4 +1,7 @@
-"""Jobs end to end on small tables built by the tests, with the edge cases spelled out."""
+"""Jobs end to end on small tables built by the tests, with the edge cases spelled out.
+
+All orders, items, users, products and status changes here are made up for the tests.
+"""
 
 from __future__ import annotations
 

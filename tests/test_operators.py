@@ -1,4 +1,8 @@
-"""Hand-sized cases for the column helpers and operators."""
+"""Hand-sized cases for the column helpers and operators.
+
+The raw sales lines, contact names and quantities are made up for the tests, including the
+deliberately malformed values.
+"""
 
 from __future__ import annotations
 

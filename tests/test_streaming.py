@@ -98,6 +98,7 @@ def test_daily_revenue_and_clean_sales_streams(spark, folder, duck, scratch):
 
 
 def test_late_older_change_does_not_replace_newer(spark, scratch):
+    # Made-up status changes for the test.
     landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     schema = SCHEMAS["shop_order_updates"]
     newer = [(2, 1, "Returned", datetime(2021, 8, 9), datetime(2021, 8, 9), "support", None)]
@@ -110,6 +111,7 @@ def test_late_older_change_does_not_replace_newer(spark, scratch):
 
 
 def test_clean_sales_stream_from_text_files(spark, scratch):
+    # Made-up raw lines for the test, one of them malformed on purpose.
     landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     cols = SCHEMAS["store_sales_raw"].names
     def line(**values):
