@@ -229,3 +229,30 @@ def test_command_line_runner(spark, table_dir, capsys):
     main(["plans.shop_reports.monthly_buyers_orders", data_dir("sf0.001"), "--show", "2", "--save", f"{table_dir}/out"])
     assert "month_year" in capsys.readouterr().out
     assert spark.read.parquet(f"{table_dir}/out").count() > 0
+
+
+def python_ntile(position: int, n: int, k: int) -> int:
+    """ntile as SQL defines it: the first n mod k tiles hold one row more."""
+    q, r = divmod(n, k)
+    big = r * (q + 1)
+    return (position - 1) // (q + 1) + 1 if position <= big else r + (position - big - 1) // q + 1
+
+
+def test_tile_formula_for_every_small_size(spark):
+    from ledgerline.operators.ranking import tile_of
+    cases = [(p, n, k) for n in range(1, 41) for k in range(1, 8) for p in range(1, n + 1)]
+    df = spark.createDataFrame(cases, "p long, n long, k int")
+    by_k = {}
+    for k in range(1, 8):
+        rows = df.where(F.col("k") == k).select("p", "n", tile_of(F.col("p"), F.col("n"), k).alias("t")).collect()
+        by_k[k] = {(r.p, r.n): r.t for r in rows}
+    assert all(by_k[k][(p, n)] == python_ntile(p, n, k) for p, n, k in cases)
+
+
+def test_exact_percentiles_of_doubles(spark):
+    rng = random.Random(9)
+    values = [round(rng.uniform(-50, 50), 3) for _ in range(1201)] + [0.0, 0.0, -7.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    got = exact_percentiles(df, "x", [0.0, 0.01, 0.5, 0.99, 1.0], ["a", "b", "c", "d", "e"]).first()
+    want = np.percentile(values, [0, 1, 50, 99, 100])
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
