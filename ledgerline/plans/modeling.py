@@ -3,6 +3,8 @@ aggregates: customer clustering, item return propensity and a category revenue f
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -109,10 +111,18 @@ def score_returns(features: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def item_return_propensity(spark: SparkSession, base: str, cutoff: str = "2022-06-01") -> DataFrame:
+def item_return_propensity(spark: SparkSession, base: str, cutoff: str | None = None,
+                           recent_days: int = 90) -> DataFrame:
     """Chance of return of every item created on or after ``cutoff``, from a classifier trained
-    on the items created before it, labelled by their returned status."""
+    on the items created before it, labelled by their returned status.
+
+    Without a ``cutoff`` the recent items are those of the last ``recent_days`` days before the
+    latest item (one aggregate finds that day), so the split follows the data.
+    """
     items = drop_copies(read_table(spark, base, "shop_order_items"), "id")
+    if cutoff is None:
+        latest = items.agg(F.max("created_at")).first()[0]
+        cutoff = (latest - timedelta(days=recent_days)).date().isoformat()
     orders = drop_copies(read_table(spark, base, "shop_orders"), "order_id")
     feats = item_features(items, read_table(spark, base, "shop_products"), orders, read_table(spark, base, "shop_users"))
     return score_returns(feats, cutoff)
