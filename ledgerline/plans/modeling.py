@@ -119,9 +119,11 @@ def item_return_propensity(spark: SparkSession, base: str, cutoff: str | None =
     Without a ``cutoff`` the recent items are those of the last ``recent_days`` days before the
     latest item (one aggregate finds that day), so the split follows the data.
     """
-    items = drop_copies(read_table(spark, base, "shop_order_items"), "id")
+    raw_items = read_table(spark, base, "shop_order_items")
+    items = drop_copies(raw_items, "id")
     if cutoff is None:
-        latest = items.agg(F.max("created_at")).first()[0]
+        # Copies do not change the latest time, so the raw scan answers it without a shuffle.
+        latest = raw_items.agg(F.max("created_at")).first()[0]
         cutoff = (latest - timedelta(days=recent_days)).date().isoformat()
     orders = drop_copies(read_table(spark, base, "shop_orders"), "order_id")
     feats = item_features(items, read_table(spark, base, "shop_products"), orders, read_table(spark, base, "shop_users"))
