@@ -61,10 +61,11 @@ BUCKET = "_bucket"
 
 
 def upsert_latest(
-    spark: SparkSession, new_rows: DataFrame, path: str, key: str, version_cols: list[str], buckets: int = 64
+    spark: SparkSession, new_rows: DataFrame, path: str, key: str | list[str], version_cols: list[str],
+    buckets: int = 64,
 ) -> DataFrame:
-    """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` the row with the
-    greatest ``version_cols`` (compared left to right).
+    """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` (one column or several)
+    the row with the greatest ``version_cols`` (compared left to right).
 
     The table is partitioned into ``buckets`` hash buckets of the key. Only the buckets that
     the new rows touch are read, merged and replaced (dynamic partition overwrite), so a
@@ -73,7 +74,8 @@ def upsert_latest(
     before they are replaced, because a Parquet table cannot be overwritten while it is
     being read.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    keys = [key] if isinstance(key, str) else list(key)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = new_rows.withColumn(BUCKET, bucket)
     merged = incoming
     existing = read_if_exists(spark, path)
@@ -84,11 +86,11 @@ def upsert_latest(
             return existing.drop(BUCKET)
         kept = existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
         merged = kept.unionByName(incoming)
-    others = [c for c in new_rows.columns if c != key and c not in version_cols]
+    others = [c for c in new_rows.columns if c not in keys and c not in version_cols]
     latest = (
-        merged.groupBy(BUCKET, key)
+        merged.groupBy(BUCKET, *keys)
         .agg(F.max(F.struct(*version_cols, *others)).alias("_v"))
-        .select(BUCKET, key, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
+        .select(BUCKET, *keys, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
     )
     if existing is not None:
         require_checkpoint_dir(spark)

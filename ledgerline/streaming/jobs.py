@@ -33,6 +33,14 @@ def _replace(path: str):
     return write
 
 
+def _upsert_by(spark: SparkSession, path: str, keys: list[str]):
+    """foreachBatch writer for update-mode aggregates: each micro-batch's changed groups
+    replace their previous values (the later batch wins), touching only their buckets."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(spark, batch.withColumn("_batch", F.lit(batch_id).cast("long")), path, keys, ["_batch"])
+    return write
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     existing = read_if_exists(spark, path)
     return existing if existing is not None else spark.createDataFrame([], schema)
@@ -136,8 +144,8 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, products_bas
     """Daily revenue and item count per product category kept current from the items export.
 
     Items are deduplicated by id in the state store and joined to the static product table;
-    the daily totals are kept by a streaming aggregate and the result table is replaced
-    with them every micro-batch. Late items update their own day.
+    the daily totals are kept by a streaming aggregate, and each micro-batch upserts only
+    the days and categories it changed. Late items update their own day.
     """
     tables = StreamTables(spark, "daily_category_revenue", source)
     items = stream_table(spark, source, "shop_order_items", max_files_per_trigger).dropDuplicates(["id"])
@@ -149,8 +157,11 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, products_bas
         .select(day_text(F.col("d")).alias("dates"), F.col("category").alias("product_category"),
                 F.col("_rev").cast(MONEY).alias("revenue"), "items")
     )
-    run_available(daily, tables, "complete", _replace(tables.table("result")))
-    return _read_or_empty(spark, tables.table("result"), "dates string, product_category string, revenue decimal(18,2), items bigint")
+    run_available(daily, tables, "update", _upsert_by(spark, tables.table("result"), ["dates", "product_category"]))
+    result = _read_or_empty(
+        spark, tables.table("result"), "dates string, product_category string, revenue decimal(18,2), items bigint"
+    )
+    return result.select("dates", "product_category", "revenue", "items")
 
 
 # ---------------------------------------------------------------- status feed
@@ -196,7 +207,7 @@ def hourly_status_changes_stream(spark: SparkSession, source: str, max_lateness_
                                  max_files_per_trigger: int = 1) -> DataFrame:
     """Hourly counts of distinct status changes per status, excluding changes received more
     than ``max_lateness_hours`` after they happened; the excluded ones are counted in a side
-    table ``late`` per hour and status."""
+    table ``late`` per hour and status. Each micro-batch upserts only the hours it changed."""
     tables = StreamTables(spark, "hourly_status_changes", source)
     updates = stream_table(spark, source, "shop_order_updates", max_files_per_trigger).dropDuplicates(["update_id"])
     late = F.col("received_at") > F.col("updated_at") + F.expr(f"INTERVAL {int(max_lateness_hours)} HOURS")
@@ -206,15 +217,17 @@ def hourly_status_changes_stream(spark: SparkSession, source: str, max_lateness_
         .agg(F.count(F.lit(1)).alias("changes"))
     )
     on_time, side = tables.table("result"), tables.table("late")
+    keys = ["window_start", "status"]
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(on_time)
-        batch.where(F.col("late")).drop("late").write.mode("overwrite").parquet(side)
+        _upsert_by(spark, on_time, keys)(batch.where(~F.col("late")).drop("late"), batch_id)
+        _upsert_by(spark, side, keys)(batch.where(F.col("late")).drop("late"), batch_id)
         batch.unpersist()
 
-    run_available(hourly, tables, "complete", split)
-    return _read_or_empty(spark, on_time, "window_start timestamp_ntz, status string, changes bigint")
+    run_available(hourly, tables, "update", split)
+    result = _read_or_empty(spark, on_time, "window_start timestamp_ntz, status string, changes bigint")
+    return result.select("window_start", "status", "changes")
 
 
 # ---------------------------------------------------------------- category KPIs from two streams
