@@ -61,7 +61,10 @@ def test_cohorts_follow_late_early_orders(spark, folder, duck, scratch):
     assert_same_rows(result, duck, jobs.COHORT_USER_COUNTS_STREAM_SQL)
 
 
-def test_kpis_from_two_streams_in_either_order(spark, folder, duck, scratch):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_kpis_from_two_streams_in_either_order(spark, scratch, tables):
+    folder = data_dir(tables)
+    duck = duck_for(folder)
     items, item_drops = land(spark, folder, "shop_order_items", 2, scratch)
     orders, order_drops = land(spark, folder, "shop_orders", 2, scratch)
     item_drops[0]()
@@ -74,8 +77,11 @@ def test_kpis_from_two_streams_in_either_order(spark, folder, duck, scratch):
     assert_same_rows(result, duck, jobs.MONTHLY_CATEGORY_KPIS_STREAM_SQL)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["dedupe_order_updates_stream", "order_status_stream", "hourly_status_changes_stream"])
-def test_status_feed_jobs(spark, folder, duck, scratch, name):
+def test_status_feed_jobs(spark, scratch, name, tables):
+    folder = data_dir(tables)
+    duck = duck_for(folder)
     landing, drops = land(spark, folder, "shop_order_updates", 3, scratch)
     job = getattr(jobs, name)
     for d in drops:
