@@ -144,3 +144,28 @@ def test_results_do_not_depend_on_session_time_zone(spark, base, zone):
             assert_same_rows(job(spark, base), duck, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=40),
+    st.integers(1, 6), st.integers(1, 5), st.booleans(),
+)
+def test_tiles_equal_ntile_for_generated_tables(spark, values, tiles, parts, ascending):
+    from pyspark.sql import Window
+    from ledgerline.operators.ranking import global_tiles
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v int").repartition(parts)
+    ours = sorted(map(tuple, global_tiles(df, "id", "v", tiles, ascending, "t").select("id", "t").collect()))
+    order = F.col("v").asc_nulls_last() if ascending else F.col("v").desc_nulls_last()
+    builtin = df.select("id", F.ntile(tiles).over(Window.orderBy(order, F.col("id"))).alias("t"))
+    assert ours == sorted(map(tuple, builtin.collect()))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(-20, 20), min_size=1, max_size=50), st.floats(0, 1))
+def test_percentiles_equal_numpy_for_generated_values(spark, values, fraction):
+    import numpy as np
+    from ledgerline.operators.quantiles import exact_percentiles
+    df = spark.createDataFrame([(v,) for v in values], "q int").repartition(3)
+    got = exact_percentiles(df, "q", [fraction], ["p"]).first()["p"]
+    assert abs(got - float(np.percentile(values, fraction * 100))) < 1e-9
