@@ -75,15 +75,16 @@ def upsert_latest(
     being read.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    existing = read_if_exists(spark, path)
+    if new_rows.isEmpty():
+        # Nothing to merge (an empty micro-batch, say): leave the table as it is.
+        return existing.select(*new_rows.columns) if existing is not None else new_rows
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = new_rows.withColumn(BUCKET, bucket)
     merged = incoming
-    existing = read_if_exists(spark, path)
     if existing is not None:
         # At most ``buckets`` small integers reach the driver, to prune the read to them.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return existing.drop(BUCKET)
         kept = existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
         merged = kept.unionByName(incoming)
     others = [c for c in new_rows.columns if c not in keys and c not in version_cols]

@@ -109,7 +109,9 @@ def test_late_older_change_does_not_replace_newer(spark, scratch):
     schema = SCHEMAS["shop_order_updates"]
     newer = [(2, 1, "Returned", datetime(2021, 8, 9), datetime(2021, 8, 9), "support", None)]
     older = [(1, 1, "Shipped", datetime(2021, 8, 2), datetime(2021, 8, 20), "carrier", None)]
-    spark.createDataFrame(newer, schema).write.mode("append").parquet(landing)
+    # An empty file arrives first, so the first micro-batch has no changes.
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(landing)
+    spark.createDataFrame(newer, schema).coalesce(1).write.mode("append").parquet(landing)
     jobs.order_status_stream(spark, landing)
     spark.createDataFrame(older + newer, schema).write.mode("append").parquet(landing)
     got = [tuple(r) for r in jobs.order_status_stream(spark, landing).collect()]
