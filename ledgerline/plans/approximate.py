@@ -20,16 +20,29 @@ from ledgerline.sources.tables import read_table
 DISTINCT_RSD = 0.01
 
 
-def approx_monthly_buyers(spark: SparkSession, base: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers and orders per month of order creation."""
-    orders = read_table(spark, base, "shop_orders").select("order_id", "user_id", "created_at")
-    return (
-        orders.groupBy(month_start(F.col("created_at")).alias("m"))
-        .agg(
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"),
-            F.approx_count_distinct("order_id", rsd).cast("double").alias("est_orders"),
-        )
-        .select(month_text(F.col("m")).alias("month_year"), "est_users", "est_orders")
+def approx_monthly_buyers(spark: SparkSession, base: str, rsd: float = DISTINCT_RSD,
+                          exact_below: int = 5000) -> DataFrame:
+    """Estimated distinct buyers and orders per month of order creation.
+
+    Months are sketched; a month whose estimate is below ``exact_below`` is recounted exactly
+    from its own rows (the months are broadcast as a short list), since at small counts one
+    hash collision is already several percent.
+    """
+    orders = read_table(spark, base, "shop_orders").select(
+        "order_id", "user_id", month_start(F.col("created_at")).alias("m")
+    )
+    sketched = orders.groupBy("m").agg(
+        F.approx_count_distinct("user_id", rsd).alias("_u"), F.approx_count_distinct("order_id", rsd).alias("_o")
+    )
+    small = sketched.where((F.col("_u") < exact_below) | (F.col("_o") < exact_below)).select("m")
+    recounted = (
+        orders.join(F.broadcast(small), "m", "left_semi")
+        .groupBy("m").agg(F.count_distinct("user_id").alias("_xu"), F.count_distinct("order_id").alias("_xo"))
+    )
+    return sketched.join(recounted, "m", "left").select(
+        month_text(F.col("m")).alias("month_year"),
+        F.coalesce("_xu", "_u").cast("double").alias("est_users"),
+        F.coalesce("_xo", "_o").cast("double").alias("est_orders"),
     )
 
 
@@ -38,20 +51,39 @@ def approx_quantity_quartiles(spark: SparkSession, base: str, accuracy: int = 10
     return approx_iqr_bounds(typed_store_sales(raw_store_sales(spark, base)), "quantityordered", 1.5, accuracy)
 
 
-def approx_cohort_user_counts(spark: SparkSession, base: str, periods: int = 4, rsd: float = DISTINCT_RSD) -> DataFrame:
+# Cells whose sketch estimate is below this many buyers are counted exactly: at small counts
+# a single hash collision is already a few percent, while above it 5% is many deviations.
+EXACT_BELOW = 5000
+
+
+def approx_cohort_user_counts(spark: SparkSession, base: str, periods: int = 4, rsd: float = DISTINCT_RSD,
+                              exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct buyers per (exact cohort month, month index 1..periods).
 
-    The cohort of each buyer is an exact per-buyer minimum; the distinct buyers per cell are
-    sketched, so no (buyer, month) pairs are shuffled.
+    The cohort of each buyer is an exact per-buyer minimum. The distinct buyers per cell are
+    sketched, so no (buyer, month) pairs are shuffled for large cells; cells estimated below
+    ``exact_below`` buyers are recounted exactly from their own rows only (the list of such
+    cells is at most one row per cohort month and index, and is broadcast).
     """
     orders = read_table(spark, base, "shop_orders").where(F.col("user_id").isNotNull()).select("user_id", "created_at")
     firsts = orders.groupBy("user_id").agg(month_start(F.min("created_at")).alias("cohort"))
-    indexed = orders.join(firsts, "user_id").withColumn("index", month_index(month_start(F.col("created_at")), F.col("cohort")))
+    indexed = (
+        orders.join(firsts, "user_id")
+        .withColumn("index", month_index(month_start(F.col("created_at")), F.col("cohort")))
+        .where(F.col("index") <= periods)
+    )
+    sketched = indexed.groupBy("cohort", "index").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
+    small = sketched.where(F.col("_est") < exact_below).select("cohort", "index")
+    recounted = (
+        indexed.join(F.broadcast(small), ["cohort", "index"], "left_semi")
+        .groupBy("cohort", "index").agg(F.count_distinct("user_id").alias("_exact"))
+    )
     return (
-        indexed.where(F.col("index") <= periods)
-        .groupBy("cohort", "index")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_cnt"))
-        .select(month_text(F.col("cohort")).alias("cohort_date"), "index", "est_cnt")
+        sketched.join(recounted, ["cohort", "index"], "left")
+        .select(
+            month_text(F.col("cohort")).alias("cohort_date"), "index",
+            F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_cnt"),
+        )
     )
 
 
