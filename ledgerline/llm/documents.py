@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import require_checkpoint_dir
+
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ``documents`` table under ``base``."""
@@ -21,6 +24,13 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, so that it is computed once."""
+    path = f"{require_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of the vocabulary file ``name`` in ``folder`` (default: the folder in TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
