@@ -20,11 +20,6 @@ def money(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
-def ratio_percent(numerator: Column, denominator: Column) -> Column:
-    """``100 * numerator / denominator`` rounded half-up to 2 places; NULL for a 0 or NULL divisor."""
-    return F.round(F.try_divide(numerator * F.lit(100), denominator), 2)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half-up to 2 places; NULL for a 0 or NULL divisor."""
     return F.round(F.try_divide(numerator, denominator), 2)

@@ -10,39 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import trim_white_space
+
 # Optional sign and digits only: '12.0', '1e3' and 'n/a' are not integers.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 # Plain decimal text: digits with an optional fraction, or a fraction alone.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Month/day/year hour:minute, e.g. 2/24/2004 0:00 (minutes always two digits).
-MDY_HM_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-
-
-def clean_text(c: Column) -> Column:
-    """The value with surrounding spaces removed."""
-    return F.trim(c)
+# Month/day/year hour:minute, e.g. 2/24/2004 0:00: only minutes have a leading zero.
+MDY_HM_PATTERN = r"^([1-9][0-9]?)/([1-9][0-9]?)/([0-9]{4}) (0|[1-9][0-9]?):([0-9]{2})$"
 
 
 def is_missing(c: Column) -> Column:
-    """NULL, or empty once surrounding spaces are removed."""
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    """NULL, or empty once white space around it is removed."""
+    return c.isNull() | (trim_white_space(c) == F.lit(""))
 
 
 def parse_int(c: Column) -> Column:
     """Integer within int range, or NULL."""
-    t = F.trim(c)
+    t = trim_white_space(c)
     return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
 
 
 def parse_double(c: Column) -> Column:
     """Double from plain decimal text, or NULL."""
-    t = F.trim(c)
+    t = trim_white_space(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_mdy_hm(c: Column) -> Column:
     """Timestamp without zone from ``M/d/yyyy H:mm`` text, or NULL (also for impossible dates)."""
-    t = F.trim(c)
+    t = trim_white_space(c)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, MDY_HM_PATTERN, i).cast("int")

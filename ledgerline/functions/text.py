@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Everything that counts as white space around a value: ASCII, then the wider Unicode spaces.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def trim_white_space(c: Column) -> Column:
+    """The value without white space of any kind around it."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def capitalize_first(c: Column, lower_rest: bool = False) -> Column:
     """First character upper-cased; the rest kept as stored, or lower-cased with ``lower_rest``.
 
@@ -22,7 +31,7 @@ def split_at_first(c: Column, sep: str = "-") -> tuple[Column, Column]:
 
     No separator puts everything in the first part and '' in the second; NULL gives '' and ''.
     """
-    t = F.coalesce(F.trim(c), F.lit(""))
+    t = F.coalesce(trim_white_space(c), F.lit(""))
     pos = F.instr(t, sep)
     before = F.when(pos == 0, t).otherwise(F.substring(t, 1, pos - 1))
     after = F.when(pos == 0, F.lit("")).otherwise(F.substring(t, pos + len(sep), 2147483647))

@@ -6,6 +6,8 @@ aggregate once and broadcasts its single value into the row filter; no join is p
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def replace_zscore_outliers(df: DataFrame, col: str, threshold: float = 2.0) ->
     return df.withColumn(col, F.when(F.abs(z) > threshold, fill).otherwise(F.col(col)))
 
 
-def iterative_zscore_rounds(df: DataFrame, col: str, threshold: float = 3.0, max_rounds: int = 1000) -> list[dict]:
+def iterative_zscore_rounds(df: DataFrame, col: str, threshold: float = 3.0) -> list[dict]:
     """Trims values with absolute z-score above ``threshold`` round after round until a round
     removes nothing; returns one dict per round (round, rows_in, mean, stddev, removed).
 
@@ -100,7 +102,7 @@ def iterative_zscore_rounds(df: DataFrame, col: str, threshold: float = 3.0, max
     lo = hi = None
     shift = 0.0
     removed_by_last = None
-    for number in range(1, max_rounds + 2):
+    for number in count(1):
         v, c = F.col("v"), F.col("c")
         inside = F.lit(True) if lo is None else (v >= lo) & (v <= hi)
         kept = inside
@@ -123,8 +125,6 @@ def iterative_zscore_rounds(df: DataFrame, col: str, threshold: float = 3.0, max
             rounds[-1]["removed"] = int(stats["removed"] or 0)
             if rounds[-1]["removed"] == 0:
                 break
-        if number > max_rounds:
-            break
         n = int(stats["n"] or 0)
         mean = sd = None
         if n:

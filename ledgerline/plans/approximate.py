@@ -1,13 +1,13 @@
 """Approximate versions of the counting and quantile jobs for very large tables.
 
-They trade a small, stated error for one pass with mergeable sketches: HyperLogLog++ for
+They trade a small, stated error for one pass with mergeable sketches: HyperLogLog for
 distinct counts and a quantile summary for quartiles, both combined map-side so that only
 sketches are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_index, month_start, month_text
@@ -15,35 +15,21 @@ from ledgerline.operators.outliers import approx_iqr_bounds
 from ledgerline.plans.store_cleaning import raw_store_sales, typed_store_sales
 from ledgerline.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5% error is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# Base-two logarithm of a distinct-count sketch's size. 16 gives a relative standard error of
+# 0.4%; sketches are merged, so only they are shuffled.
+SKETCH_SIZE = 16
 
 
-def approx_monthly_buyers(spark: SparkSession, base: str, rsd: float = DISTINCT_RSD,
-                          exact_below: int = 5000) -> DataFrame:
-    """Estimated distinct buyers and orders per month of order creation.
+def _distinct(column: str, size: int = SKETCH_SIZE) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, size))
 
-    Months are sketched; a month whose estimate is below ``exact_below`` is recounted exactly
-    from its own rows (the months are broadcast as a short list), since at small counts one
-    hash collision is already several percent.
-    """
-    orders = read_table(spark, base, "shop_orders").select(
-        "order_id", "user_id", month_start(F.col("created_at")).alias("m")
-    )
-    sketched = orders.groupBy("m").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_u"), F.approx_count_distinct("order_id", rsd).alias("_o")
-    )
-    small = sketched.where((F.col("_u") < exact_below) | (F.col("_o") < exact_below)).select("m")
-    recounted = (
-        orders.join(F.broadcast(small), "m", "left_semi")
-        .groupBy("m").agg(F.count_distinct("user_id").alias("_xu"), F.count_distinct("order_id").alias("_xo"))
-    )
-    return sketched.join(recounted, "m", "left").select(
-        month_text(F.col("m")).alias("month_year"),
-        F.coalesce("_xu", "_u").cast("double").alias("est_users"),
-        F.coalesce("_xo", "_o").cast("double").alias("est_orders"),
-    )
+
+def approx_monthly_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct buyers and orders per month of order creation, in one pass."""
+    orders = read_table(spark, base, "shop_orders")
+    return orders.groupBy(month_start(F.col("created_at")).alias("m")).agg(
+        F.coalesce(_distinct("user_id"), F.lit(0)).cast("double").alias("est_users"), _distinct("order_id").cast("double").alias("est_orders"),
+    ).select(month_text(F.col("m")).alias("month_year"), "est_users", "est_orders")
 
 
 def approx_quantity_quartiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
@@ -51,49 +37,32 @@ def approx_quantity_quartiles(spark: SparkSession, base: str, accuracy: int = 10
     return approx_iqr_bounds(typed_store_sales(raw_store_sales(spark, base)), "quantityordered", 1.5, accuracy)
 
 
-# Cells whose sketch estimate is below this many buyers are counted exactly: at small counts
-# a single hash collision is already a few percent, while above it 5% is many deviations.
-EXACT_BELOW = 5000
-
-
-def approx_cohort_user_counts(spark: SparkSession, base: str, periods: int = 4, rsd: float = DISTINCT_RSD,
-                              exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_cohort_user_counts(spark: SparkSession, base: str, periods: int = 4) -> DataFrame:
     """Estimated distinct buyers per (exact cohort month, month index 1..periods).
 
     The cohort of each buyer is an exact per-buyer minimum. The distinct buyers per cell are
-    sketched, so no (buyer, month) pairs are shuffled for large cells; cells estimated below
-    ``exact_below`` buyers are recounted exactly from their own rows only (the list of such
-    cells is at most one row per cohort month and index, and is broadcast).
+    sketched, so no (buyer, month) pairs are shuffled.
     """
     orders = read_table(spark, base, "shop_orders").where(F.col("user_id").isNotNull()).select("user_id", "created_at")
     firsts = orders.groupBy("user_id").agg(month_start(F.min("created_at")).alias("cohort"))
-    indexed = (
-        orders.join(firsts, "user_id")
-        .withColumn("index", month_index(month_start(F.col("created_at")), F.col("cohort")))
-        .where(F.col("index") <= periods)
-    )
-    sketched = indexed.groupBy("cohort", "index").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = sketched.where(F.col("_est") < exact_below).select("cohort", "index")
-    recounted = (
-        indexed.join(F.broadcast(small), ["cohort", "index"], "left_semi")
-        .groupBy("cohort", "index").agg(F.count_distinct("user_id").alias("_exact"))
-    )
-    return (
-        sketched.join(recounted, ["cohort", "index"], "left")
-        .select(
-            month_text(F.col("cohort")).alias("cohort_date"), "index",
-            F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_cnt"),
-        )
-    )
-
-
-def approx_top_products(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    index = month_index(month_start(F.col("created_at")), F.col("cohort"))
+    indexed = orders.join(firsts, "user_id").withColumn("index", index).where(F.col("index") <= periods)
+    return indexed.groupBy("cohort", "index").agg(_distinct("user_id").cast("double").alias("est_cnt")).select(
+        month_text(F.col("cohort")).alias("cohort_date"), "index", "est_cnt")
+
+
+def approx_top_products(spark: SparkSession, base: str, k: int = 20, size: int = 12, margin: float = 0.1) -> DataFrame:
     """The ``k`` products with the most items (copies of an item counted once).
 
-    One scan; the per-product distinct item counts are aggregated map-side and only the top
-    ``k`` rows leave the final tasks (``TakeOrderedAndProject``). The counts are exact, which
-    is within any error bound; ties at the cut go to the smaller product id.
+    A first pass sketches the items of every product. Products whose estimate is within
+    ``margin`` of the ``k``-th largest, six standard errors at sketch size 12, can still be
+    among the first ``k``; only their items are then counted exactly. Ties at the cut go to
+    the smaller product id.
     """
     items = read_table(spark, base, "shop_order_items").where(F.col("product_id").isNotNull()).select("product_id", "id")
-    counts = items.groupBy("product_id").agg(F.count_distinct("id").cast("double").alias("est_items"))
+    estimates = items.groupBy("product_id").agg(_distinct("id", size).alias("n"))
+    largest = [r["n"] for r in estimates.select("n").orderBy(F.desc("n")).limit(k).collect()]
+    floor = largest[-1] * (1 - margin) if len(largest) == k else 0
+    counts = (items.join(estimates.where(F.col("n") >= floor).select("product_id"), "product_id", "left_semi")
+              .groupBy("product_id").agg(F.count_distinct("id").cast("double").alias("est_items")))
     return counts.orderBy(F.col("est_items").desc(), F.col("product_id").asc()).limit(k)

@@ -61,7 +61,7 @@ def validate_shop_order_items(spark: SparkSession, base: str) -> DataFrame:
     items = drop_copies(read_table(spark, base, "shop_order_items"), "id")
     checked = check_items(items, read_table(spark, base, "shop_orders"), read_table(spark, base, "shop_products"))
     checked = checked.withColumn("quarantined", F.size("rules") > 0)
-    written = replace_table(checked, table_location(spark, "shop_order_items_checked", base), ["quarantined"])
+    written = replace_table(checked, table_location(spark, "shop_order_items_checked", base), ["quarantined"], spread=False)
     return written.where(F.col("quarantined").cast("boolean")).select("id", F.explode("rules").alias("rule"))
 
 
@@ -114,13 +114,14 @@ def current_status(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def order_current_status(spark: SparkSession, base: str) -> DataFrame:
     """Merges the status change feed into the orders and upserts each order's current status
     into the persistent order-status table keyed by ``order_id``; applying the same feed
-    again changes nothing. Returns the table's contents."""
-    state = current_status(read_table(spark, base, "shop_orders"), read_table(spark, base, "shop_order_updates"))
+    again changes nothing. Returns the table's rows of the orders that are in the export now."""
+    orders = read_table(spark, base, "shop_orders")
+    state = current_status(orders, read_table(spark, base, "shop_order_updates"))
     table = upsert_latest(
         spark, state, table_location(spark, "order_status", base), "order_id",
         ["from_feed", "status_at", "received_at", "update_id"],
     )
-    return table.select("order_id", "status", "status_at", "from_feed")
+    return table.join(orders.select("order_id"), "order_id", "left_semi").select("order_id", "status", "status_at", "from_feed")
 
 
 DEDUPE_SHOP_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"

@@ -89,33 +89,37 @@ GROUP BY 1
 
 # ---------------------------------------------------------------- order value
 
-def _items_with_orders(spark: SparkSession, base: str, end: str | None) -> DataFrame:
+def _items_with_orders(spark: SparkSession, base: str, end: str | None, start: str | None = None) -> DataFrame:
     orders = read_table(spark, base, "shop_orders").select("order_id", "user_id", "created_at", "num_of_item")
+    if start:
+        orders = orders.where(F.col("created_at") >= wall_clock(start))
     if end:
         orders = orders.where(F.col("created_at") < wall_clock(end))
     items = read_table(spark, base, "shop_order_items").select("id", "order_id", "sale_price")
     return drop_copies(items, "id").join(drop_copies(orders, "order_id"), "order_id")
 
 
-def monthly_order_value(spark: SparkSession, base: str, end: str = "2022-05-01") -> DataFrame:
-    """Per month of order creation before ``end``: distinct buyers and the mean over item rows
-    of ``sale_price * num_of_item`` (the order's stated item count), half-up to cents."""
-    joined = _items_with_orders(spark, base, end)
+def monthly_order_value(spark: SparkSession, base: str, end: str = "2022-05-01", start: str | None = None) -> DataFrame:
+    """Per month of order creation from ``start`` and before ``end``: distinct buyers and the mean over
+    item rows of ``sale_price * num_of_item`` (the order's stated item count), half-up to cents."""
+    joined = _items_with_orders(spark, base, end, start)
+    value = F.col("sale_price") * F.col("num_of_item")
     return (
         joined.groupBy(month_start(F.col("created_at")).alias("m"))
         .agg(
             F.count_distinct("user_id").alias("distinct_users"),
-            money(F.avg(F.col("sale_price") * F.col("num_of_item"))).alias("average_order_value"),
+            # Divided once and rounded once; ``avg`` would round on its own before.
+            money(F.try_divide(F.sum(value).cast("decimal(22,2)"), as_count_decimal(F.count(value)))).alias("average_order_value"),
         )
         .select(month_text(F.col("m")).alias("month_year"), "distinct_users", "average_order_value")
         .orderBy("month_year")
     )
 
 
-def monthly_order_value_per_order(spark: SparkSession, base: str, end: str = "2022-05-01") -> DataFrame:
-    """Per month of order creation before ``end``: distinct buyers and total item price over
+def monthly_order_value_per_order(spark: SparkSession, base: str, end: str = "2022-05-01", start: str | None = None) -> DataFrame:
+    """Per month of order creation from ``start`` and before ``end``: distinct buyers and total item price over
     the number of distinct orders, half-up to cents."""
-    joined = _items_with_orders(spark, base, end)
+    joined = _items_with_orders(spark, base, end, start)
     value = F.try_divide(F.sum("sale_price"), as_count_decimal(F.count_distinct("order_id")))
     return (
         joined.groupBy(month_start(F.col("created_at")).alias("m"))

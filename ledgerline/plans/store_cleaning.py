@@ -22,7 +22,7 @@ from ledgerline.operators.outliers import (
 from ledgerline.operators.typing import STORE_SALES_TYPES, accepted, type_with_failures
 from ledgerline.session import table_location
 from ledgerline.sources.schemas import STORE_SALES_RAW_COLUMNS
-from ledgerline.sources.sinks import append_table, replace_table, run_timestamp
+from ledgerline.sources.sinks import append_table, current_version, replace_table, run_timestamp
 from ledgerline.sources.tables import read_table
 
 AUDITED = ("ordernumber", "quantityordered", "priceeach", "orderlinenumber", "sales", "orderdate")
@@ -48,14 +48,14 @@ def type_store_sales(spark: SparkSession, base: str) -> DataFrame:
     typed = type_with_failures(raw_store_sales(spark, base)).withColumn(
         "quarantined", F.size("failed_columns") > 0
     )
-    written = replace_table(typed, table_location(spark, "store_sales_typed", base), ["quarantined"])
+    written = replace_table(typed, table_location(spark, "store_sales_typed", base), ["quarantined"], spread=False)
     return written.where(~F.col("quarantined").cast("boolean")).select(*STORE_SALES_RAW_COLUMNS)
 
 
 def store_sales_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The quarantined lines written by :func:`type_store_sales`."""
     loc = table_location(spark, "store_sales_typed", base)
-    return spark.read.parquet(loc).where(F.col("quarantined").cast("boolean")).drop("quarantined")
+    return spark.read.parquet(current_version(spark, loc)).where(F.col("quarantined").cast("boolean")).drop("quarantined")
 
 
 def null_blank_audit(raw: DataFrame, cols: tuple[str, ...] = AUDITED) -> DataFrame:

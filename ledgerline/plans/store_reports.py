@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import money
+from ledgerline.functions.text import WHITE_SPACE, trim_white_space
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.operators.ranking import dense_rank_within, global_dense_rank
 from ledgerline.plans.store_cleaning import clean_store_sales_rows
@@ -19,7 +20,8 @@ from ledgerline.sources.tables import read_table
 
 def revenue_by(clean: DataFrame, dims: list[str]) -> DataFrame:
     """Revenue (sum of ``sales``, NULL ignored, cents) per distinct combination of ``dims``."""
-    return clean.groupBy(*dims).agg(money(F.sum("sales")).alias("revenue"))
+    # Summed as decimals, so equal revenues stay equal however the rows are spread over tasks.
+    return clean.groupBy(*dims).agg(money(F.sum(F.col("sales").cast("decimal(28,10)"))).alias("revenue"))
 
 
 def revenue_by_line_year_dealsize(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +31,7 @@ def revenue_by_line_year_dealsize(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_by_country_quarter(spark: SparkSession, base: str) -> DataFrame:
     """Store revenue by country (trimmed, case kept), year and quarter."""
-    clean = clean_store_sales_rows(spark, base).withColumn("country", F.trim("country"))
+    clean = clean_store_sales_rows(spark, base).withColumn("country", trim_white_space(F.col("country")))
     return revenue_by(clean, ["country", "year_id", "qtr_id"])
 
 
@@ -90,7 +92,7 @@ def best_product_line_uk_per_year(spark: SparkSession, base: str) -> DataFrame:
     return top_line_per_year(clean_store_sales_rows(spark, base), "UK")
 
 
-_REV = "CAST(round(sum(sales)::DECIMAL(38,10), 2) AS DECIMAL(18,2))"
+_REV = "CAST(round(sum(sales::DECIMAL(28,10)), 2) AS DECIMAL(18,2))"
 
 REVENUE_BY_LINE_YEAR_DEALSIZE_SQL = f"""
 WITH {CLEAN_CTE}
@@ -99,7 +101,7 @@ SELECT productline, year_id, dealsize, {_REV} AS revenue FROM clean GROUP BY ALL
 
 REVENUE_BY_COUNTRY_QUARTER_SQL = f"""
 WITH {CLEAN_CTE}
-SELECT trim(country) AS country, year_id, qtr_id, {_REV} AS revenue FROM clean GROUP BY ALL
+SELECT trim(country, '{WHITE_SPACE}') AS country, year_id, qtr_id, {_REV} AS revenue FROM clean GROUP BY ALL
 """
 
 MONTHLY_REVENUE_RANK_PER_YEAR_SQL = f"""

@@ -6,11 +6,12 @@
 
 from __future__ import annotations
 
+from ledgerline.functions.text import WHITE_SPACE
 from ledgerline.sources.schemas import STORE_SALES_RAW_COLUMNS
 
 _INT = r"[+-]?[0-9]+"
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-_MDY = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}"
+_MDY = r"[1-9][0-9]?/[1-9][0-9]?/[0-9]{4} (0|[1-9][0-9]?):[0-9]{2}"
 _TYPES = {
     "ordernumber": "int", "quantityordered": "int", "priceeach": "double", "orderlinenumber": "int",
     "sales": "double", "orderdate": "ts", "msrp": "int",
@@ -18,7 +19,7 @@ _TYPES = {
 
 
 def _parse(c: str, kind: str) -> str:
-    t = f"trim({c})"
+    t = f"trim({c}, '{WHITE_SPACE}')"
     if kind == "int":
         return f"CASE WHEN regexp_full_match({t}, '{_INT}') THEN TRY_CAST({t} AS INTEGER) END"
     if kind == "double":
@@ -27,7 +28,7 @@ def _parse(c: str, kind: str) -> str:
 
 
 def _failed(c: str, kind: str) -> str:
-    return f"({c} IS NOT NULL AND trim({c}) <> '' AND ({_parse(c, kind)}) IS NULL)"
+    return f"({c} IS NOT NULL AND trim({c}, '{WHITE_SPACE}') <> '' AND ({_parse(c, kind)}) IS NULL)"
 
 
 _SELECT = ",\n       ".join(
@@ -51,7 +52,7 @@ STORE_SALES_NULL_AUDIT_SQL = "SELECT " + ", ".join(
 
 STORE_SALES_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, "
-    f"CAST(count(*) FILTER (WHERE {c} IS NULL OR trim({c}) = '') AS BIGINT) AS missing, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL OR trim({c}, '{WHITE_SPACE}') = '') AS BIGINT) AS missing, "
     f"CAST(count(*) FILTER (WHERE {_failed(c, k)}) AS BIGINT) AS failed FROM store_sales_raw"
     for c, k in _TYPES.items()
 )
@@ -65,7 +66,7 @@ def _cap(expr: str, lower_rest: bool) -> str:
 
 
 def _names(lower_rest: bool) -> str:
-    t = "coalesce(trim(contactfullname), '')"
+    t = f"coalesce(trim(contactfullname, '{WHITE_SPACE}'), '')"
     pos = f"strpos({t}, '-')"
     last = f"CASE WHEN {pos} = 0 THEN {t} ELSE substring({t}, 1, {pos} - 1) END"
     first = f"CASE WHEN {pos} = 0 THEN '' ELSE substring({t}, {pos} + 1) END"

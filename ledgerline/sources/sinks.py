@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.errors import AnalysisException
 from ledgerline.session import require_checkpoint_dir
 
 
+VERSIONS = "written_at timestamp_ntz, folder string"
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
@@ -21,22 +25,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the whole content of the Parquet table at ``path`` and read it back.
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, spread: bool = True) -> DataFrame:
+    """Write ``df`` as the whole content of the table at ``path`` and read it back.
+
+    Every run writes a folder of its own and is entered in the table's list of versions
+    last, so a run that fails leaves the table as it was, and DataFrames read from earlier
+    versions stay readable. Old versions can be deleted once nothing reads them.
 
-    A re-run replaces the table rather than appending to it. Returning the written table
-    means later steps read durable files, not the lineage that produced them. Partitioned
-    tables are rebalanced on the partition columns first, so each partition value lands in
-    a few well-sized files; adaptive execution splits a partition value holding a large
-    share of the rows over several tasks.
+    Partitioned tables are rebalanced on the partition columns first, so each partition value
+    lands in a few well-sized files; ``spread=False`` writes rows from where they are, which
+    suits partition columns with two or three values.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = f"{path}/run={uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", *partition_by) if partition_by and spread else df).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
+    entry = df.sparkSession.createDataFrame([(run_timestamp(), version)], VERSIONS)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the latest complete version that :func:`replace_table` wrote at ``path``."""
+    return spark.read.schema(VERSIONS).parquet(f"{path}/_versions").orderBy(F.desc("written_at")).first()["folder"]
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -65,7 +75,8 @@ def upsert_latest(
     buckets: int = 64,
 ) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` (one column or several)
-    the row with the greatest ``version_cols`` (compared left to right).
+    the row with the greatest ``version_cols`` (compared left to right). At equal versions a new
+    row replaces a stored one.
 
     The table is partitioned into ``buckets`` hash buckets of the key. Only the buckets that
     the new rows touch are read, merged and replaced (dynamic partition overwrite), so a
@@ -80,17 +91,17 @@ def upsert_latest(
         # Nothing to merge (an empty micro-batch, say): leave the table as it is.
         return existing.select(*new_rows.columns) if existing is not None else new_rows
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = new_rows.withColumn(BUCKET, bucket)
+    incoming = new_rows.withColumn(BUCKET, bucket).withColumn("_new", F.lit(True))
     merged = incoming
     if existing is not None:
         # At most ``buckets`` small integers reach the driver, to prune the read to them.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        kept = existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+        kept = existing.where(F.col(BUCKET).isin(touched)).withColumn("_new", F.lit(False)).select(*incoming.columns)
         merged = kept.unionByName(incoming)
     others = [c for c in new_rows.columns if c not in keys and c not in version_cols]
     latest = (
         merged.groupBy(BUCKET, *keys)
-        .agg(F.max(F.struct(*version_cols, *others)).alias("_v"))
+        .agg(F.max(F.struct(*version_cols, "_new", *others)).alias("_v"))
         .select(BUCKET, *keys, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
     )
     if existing is not None:

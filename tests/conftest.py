@@ -73,11 +73,11 @@ def _norm(v):
             return (1, "nan")
         return (2, round(v, 6))
     if isinstance(v, Decimal):
-        return (2, float(v))
+        return (2, v)
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
-        return (2, float(v))
+        return (2, Decimal(v))
     if hasattr(v, "isoformat"):
         return (4, v.isoformat())
     return (5, str(v))
@@ -100,8 +100,9 @@ def assert_same_rows(df, con, sql, float_tol: float = 1e-6):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a[1], float) and isinstance(b[1], float):
-                assert abs(a[1] - b[1]) <= float_tol * max(1.0, abs(b[1])), (g, w)
+            # Only floating-point results may differ slightly; decimals and integers are exact.
+            if isinstance(a[1], float) or isinstance(b[1], float):
+                assert abs(float(a[1]) - float(b[1])) <= float_tol * max(1.0, abs(float(b[1]))), (g, w)
             else:
                 assert a == b, (g, w)
 
