@@ -119,7 +119,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 20_000) -> La
 class LanguageTagger:
     """Finds languages of texts; keeps the scores of words already met, up to ``max_words`` of them."""
 
-    def __init__(self, model: LanguageModel, max_words: int = 500_000):
+    def __init__(self, model: LanguageModel, max_words: int = 100_000):
         self.model, self.penalty, self.max_words = model, np.float32(model.penalty), max_words
         self._forget()
 

@@ -54,8 +54,8 @@ def _at_least(length: int, field: str | None = None) -> Callable[[Column], Colum
 def train_random_model(samples: DataFrame, prior: float = 20.0) -> list[float]:
     """Log-likelihood ratios of neighbouring characters, from ``samples``: ``token`` and ``random`` (boolean).
 
-    Both models start from ``prior`` characters spread evenly over those a token can have, so
-    with few or no samples of a kind its model is close to even. Missing values are ignored.
+    After each character, both models start from ``prior`` characters distributed as in all
+    samples of the kind, and those from an even distribution. Missing values are ignored.
     """
     pairs = (samples.where("token is not null and random is not null")
              .select("random", F.explode(_pair_codes(F.col("token"))).alias("pair")).groupBy("random", "pair").count())
@@ -64,8 +64,9 @@ def train_random_model(samples: DataFrame, prior: float = 20.0) -> list[float]:
         counts[row["random"]][row["pair"]] = row["count"]
 
     def log_shares(table: list[int]) -> list[float]:
-        sums = [sum(table[a * CODES:(a + 1) * CODES]) for a in range(CODES)]
-        return [math.log((n + prior / 64) / (sums[i // CODES] + prior)) for i, n in enumerate(table)]
+        after = [sum(table[a * CODES:(a + 1) * CODES]) for a in range(CODES)]
+        single = [(sum(table[b::CODES]) + 1) / (sum(table) + CODES) for b in range(CODES)]
+        return [math.log((n + prior * single[i % CODES]) / (after[i // CODES] + prior)) for i, n in enumerate(table)]
 
     return [a - b for a, b in zip(log_shares(counts[True]), log_shares(counts[False]))]
 

@@ -29,7 +29,7 @@ class WordEncoder:
     as a whole. The tables are emptied once they hold ``max_entries`` strings.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], max_entries: int = 600_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], max_entries: int = 300_000):
         self.encode_words = encode_words
         self.max_entries = max_entries
         self.pattern = regex.compile(WORD_PATTERN)

@@ -92,7 +92,7 @@ def test_secrets(spark, base, texts):
 
 def test_masked_secrets_leave_other_text_alone(spark):
     rng = random.Random(8)
-    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(50)]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(1000)]
     ratios = secrets.train_random_model(spark.createDataFrame(
         [(a + b, False) for a in ENGLISH for b in ENGLISH] + [(key, True) for key in keys], "token string, random boolean"))
     token = "q9Zx7LpW2vRt8KmB4nYc6HdF"
