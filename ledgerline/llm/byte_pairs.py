@@ -32,7 +32,7 @@ NEVER = float("inf")
 class BytePairTransducer:
     """Encodes one word (bytes) at a time with the merges that ``ranks`` (token bytes -> id) stand for."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
         self.ranks = ranks
         self.token = {rank: word for word, rank in ranks.items()}
         self.max_states = max_states
@@ -51,6 +51,7 @@ class BytePairTransducer:
         self._forget()
 
     def _forget(self) -> None:
+        self.allowed: dict[tuple[int | None, int], bool] = {}  # pairs of tokens that may follow one another
         start = ((None, 0),)
         self.states: dict[tuple, int] = {start: 0}
         self.configurations: list[tuple] = [start]
@@ -102,8 +103,13 @@ class BytePairTransducer:
         """Makes the transition: the next state, the last token so far, and whether it is final."""
         moved = [(last, self.children[node][byte]) for last, node in self.configurations[state]
                  if byte in self.children[node]]
-        token = next(self.ends[node] for last, node in moved
-                     if self.ends[node] is not None and self._adjacent(last, self.ends[node]))
+        for last, node in moved:
+            token = self.ends[node]
+            if token is not None:
+                if (last, token) not in self.allowed:
+                    self.allowed[last, token] = self._adjacent(last, token)
+                if self.allowed[last, token]:
+                    break
         going_on = tuple((last, node) for last, node in moved if self.children[node])
         reached = (*going_on, (token, 0))
         if reached not in self.states:

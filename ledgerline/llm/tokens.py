@@ -6,11 +6,11 @@ Texts repeat their words, so a task encodes each distinct word once and looks th
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 import regex
 
 # How byte-level vocabularies cut a text into words before merging bytes inside each.
@@ -41,7 +41,7 @@ class WordEncoder:
         new = list(words.difference(self.words))
         long: dict[str, bytes] = {}
         for word, ids in zip(new, self.encode_words(new) if new else []):
-            (self.words if len(word) <= LONGEST_KEPT else long)[word] = np.array(ids, "<u4").tobytes()
+            (self.words if len(word) <= LONGEST_KEPT else long)[word] = struct.pack(f"<{len(ids)}I", *ids)
         return long
 
     def _by_pattern(self, text: str) -> bytes:
@@ -49,6 +49,14 @@ class WordEncoder:
         long = self._learn(set(words))
         return b"".join([self.words[w] if w in self.words else long[w] for w in words])
 
+    def _cut(self, piece: str) -> list[str]:
+        """The words of a space and ``piece``; most pieces are letters, perhaps with a mark at the end."""
+        if piece.isalpha():
+            return [" " + piece]
+        if piece[-1] in ".,;:!?" and piece[:-1].isalpha():
+            return [" " + piece[:-1], piece[-1]]
+        return self.pattern.findall(" " + piece)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > self.max_entries:
@@ -58,7 +66,7 @@ class WordEncoder:
         split = [text.split(" ") for text in texts]
         new = set(chain.from_iterable(split)).difference(self.pieces)
         plain = [p for p in new if p and len(p) < LONGEST_KEPT and not p[-1].isspace()]
-        parts = [self.pattern.findall(" " + p) for p in plain]
+        parts = [self._cut(p) for p in plain]
         self._learn(set(chain.from_iterable(parts)))
         known = self.words
         irregular = new.difference(plain)
