@@ -165,7 +165,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def byte_pair_encoder(path: str) -> tuple[BytePairTransducer, WordEncoder]:
     """Transducer and text encoder for a rank file, kept for all tasks of a worker process."""
     transducer = BytePairTransducer(read_ranks(path))
-    return transducer, WordEncoder(lambda words: (transducer.encode(word.encode()) for word in words))
+    return transducer, WordEncoder(lambda word: transducer.encode(word.encode()))
 
 
 def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:

@@ -5,11 +5,9 @@ Texts repeat their words, so a task encodes each distinct word once and looks th
 
 from __future__ import annotations
 
-import os
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import regex
 
@@ -21,80 +19,92 @@ LONGEST_KEPT = 64
 
 
 class WordEncoder:
-    """Encodes texts by looking up their words; ``encode_words`` is asked for new ones only.
+    """Encodes texts by looking up their words; ``encode_word`` is asked for new ones only.
 
-    A space after a non-space character always starts a new word, so texts are first cut at
-    single spaces, which is fast, and only new pieces go through the word pattern. A text
-    with runs of white space, where that shortcut does not hold, goes through the pattern
-    as a whole. The tables are emptied once they hold ``max_entries`` strings.
+    White space after another character always starts a new word, so texts are first cut
+    before single spaces and line breaks, which is fast, and only new pieces go through the
+    word pattern. A text with longer runs of white space, where that shortcut does not hold,
+    goes through the pattern as a whole. The tables are emptied once they hold
+    ``max_entries`` strings.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], max_entries: int = 300_000):
-        self.encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], list[int]], max_entries: int = 300_000):
+        self.encode_word = encode_word
         self.max_entries = max_entries
         self.pattern = regex.compile(WORD_PATTERN)
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes | None] = {}
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Encodes the ``words`` not seen yet; returns those too long to keep."""
-        new = list(words.difference(self.words))
-        long: dict[str, bytes] = {}
-        for word, ids in zip(new, self.encode_words(new) if new else []):
-            (self.words if len(word) <= LONGEST_KEPT else long)[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return long
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            numbers = self.encode_word(word)
+            ids = struct.pack(f"<{len(numbers)}I", *numbers)
+            if len(word) <= LONGEST_KEPT:
+                self.words[word] = ids
+        return ids
 
     def _by_pattern(self, text: str) -> bytes:
-        words = self.pattern.findall(text)
-        long = self._learn(set(words))
-        return b"".join([self.words[w] if w in self.words else long[w] for w in words])
+        return b"".join(map(self._word, self.pattern.findall(text)))
 
-    def _cut(self, piece: str) -> list[str]:
-        """The words of a space and ``piece``; most pieces are letters, perhaps with a mark at the end."""
+    def _piece(self, piece: str) -> bytes | None:
+        """Ids of ``piece`` and the space cut off before it; None if it is part of a run of white space."""
         if piece.isalpha():
-            return [" " + piece]
+            return self._word(" " + piece)
+        if not piece or piece[-1].isspace():
+            return None
+        if piece[0] == "\n":  # cut before a line break, where no space was
+            return self._word("\n") + self._word(piece[1:]) if piece[1:].isalpha() else self._by_pattern(piece)
         if piece[-1] in ".,;:!?" and piece[:-1].isalpha():
-            return [" " + piece[:-1], piece[-1]]
-        return self.pattern.findall(" " + piece)
+            return self._word(" " + piece[:-1]) + self._word(piece[-1])
+        return self._by_pattern(" " + piece)
+
+    def _encode(self, text: str) -> bytes:
+        first, *rest = text.replace("\n", " \n").split(" ")
+        pieces, ids = self.pieces, []
+        for piece in rest:
+            known = pieces.get(piece)
+            if known is None:
+                known = self._piece(piece)
+                if known is None:
+                    return self._by_pattern(text)
+                if len(piece) < LONGEST_KEPT:
+                    pieces[piece] = known
+            ids.append(known)
+        return self._by_pattern(first) + b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > self.max_entries:
-            self.words.clear()
-        if len(self.pieces) > self.max_entries:
-            self.pieces.clear()
-        split = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(split)).difference(self.pieces)
-        plain = [p for p in new if p and len(p) < LONGEST_KEPT and not p[-1].isspace()]
-        parts = [self._cut(p) for p in plain]
-        self._learn(set(chain.from_iterable(parts)))
-        known = self.words
-        irregular = new.difference(plain)
-        pieces = self.pieces
-        pieces.update((p, b"".join([known[w] for w in ws])) for p, ws in zip(plain, parts))
-        pieces.update(dict.fromkeys((p for p in irregular if len(p) < LONGEST_KEPT)))
         out = []
-        for text, parts_of in zip(texts, split):
-            ids = [pieces.get(p) for p in parts_of[1:]]
-            out.append(self._by_pattern(text) if None in ids else self._by_pattern(parts_of[0]) + b"".join(ids))
+        for text in texts:
+            if len(self.words) > self.max_entries:
+                self.words.clear()
+            if len(self.pieces) > self.max_entries:
+                self.pieces.clear()
+            out.append(self._encode(text))
         return out
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 @lru_cache(maxsize=4)
 def tokenizer_encoder(path: str) -> WordEncoder:
-    """Encoder for a ``tokenizers`` file, kept for all tasks of a worker process."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+    """Encoder for a ``tokenizers`` file, kept for all tasks of a worker process.
+
+    Words are given to the vocabulary's model as they are, so a special token's name in a
+    text is ordinary text.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    model = Tokenizer.from_file(path).model
+    characters = _byte_characters()
 
-    def encode_words(words: list[str]) -> Iterable[list[int]]:
-        # One word at a time in slices, so that the library's own results stay small.
-        for at in range(0, len(words), 20_000):
-            for encoding in tokenizer.encode_batch_fast(words[at:at + 20_000], add_special_tokens=False):
-                yield encoding.ids
+    def encode_word(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(characters))]
 
-    return WordEncoder(encode_words)
+    return WordEncoder(encode_word)
