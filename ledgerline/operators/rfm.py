@@ -34,13 +34,14 @@ def rfm_scores(metrics: DataFrame, customer_col: str = "customer_id", tiles: int
     Recency is ordered descending (most recent customer in the top tile). By default
     frequency and spend are also ordered descending, as the original scoring does, giving
     the top customers tile 1; ``high_is_best=True`` orders them ascending so 5 is best on
-    every dimension. Ties go by customer id ascending, NULL metrics sort last.
+    every dimension. Ties go by customer id ascending, NULL metrics sort last. The metrics
+    ``r``, ``f`` and ``m`` stay in the result.
     """
     scored = metrics.select(customer_col, "r", "f", "m")
     scored = global_tiles(scored, customer_col, "r", tiles, ascending=False, name="r_score")
     scored = global_tiles(scored, customer_col, "f", tiles, ascending=high_is_best, name="f_score")
     scored = global_tiles(scored, customer_col, "m", tiles, ascending=high_is_best, name="m_score")
-    return rfm_code(scored.select(customer_col, "r_score", "f_score", "m_score"))
+    return rfm_code(scored.select(customer_col, "r_score", "f_score", "m_score", "r", "f", "m"))
 
 
 def rfm_code(scores: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def rfm_segments(scores: DataFrame, lookup: DataFrame, customer_col: str = "cust
 
     Only lookup rows whose code is three tile digits can ever match, and the lookup holds
     each code once, so after that filter it has at most ``tiles ** 3`` rows (125) and is
-    broadcast.
+    broadcast. Other columns of ``scores`` stay.
     """
     valid = F.col("scores").rlike(f"^[1-{tiles}]{{3}}$")
     codes = lookup.where(valid).select(F.col("scores").alias("rfm_score"), "segment")
-    return scores.join(F.broadcast(codes), "rfm_score").select(customer_col, "rfm_score", "segment")
+    return scores.join(F.broadcast(codes), "rfm_score")

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_number, month_text
@@ -38,7 +38,10 @@ def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, key: str = "c
     assembler = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=50)
+    # Every step of the fit reads the metrics, so they are kept while it runs.
+    feats.persist()
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    feats.unpersist()
     centres = model.stages[-1].clusterCenters()
     centre = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
     scored = model.transform(feats).withColumn("_xa", vector_to_array("_x"))
@@ -69,15 +72,13 @@ NUMERIC = ["sale_price", "cost", "retail_price", "discount", "num_of_item", "age
 
 
 def item_features(items: DataFrame, products: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per item with its features and the label ``returned`` (1.0 when the item has a
-    return time or a 'Returned' status). Inputs must hold one row per key."""
+    """One row per item with its features and ``returned_at``. Inputs must hold one row per key."""
     dims = products.select(F.col("id").alias("product_id"), "category", "department", "cost", "retail_price")
     facts = orders.select("order_id", "num_of_item")
     people = users.select(F.col("id").alias("user_id"), "age", F.col("gender"), "traffic_source")
-    returned = F.col("returned_at").isNotNull() | (F.lower(F.trim("status")) == "returned")
     joined = items.join(dims, "product_id", "left").join(facts, "order_id", "left").join(people, "user_id", "left")
     return joined.select(
-        "id", "order_id", "product_id", "created_at",
+        "id", "order_id", "product_id", "created_at", "returned_at",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
         F.col("sale_price").cast("double").alias("sale_price"),
         F.col("cost").cast("double").alias("cost"),
@@ -85,25 +86,36 @@ def item_features(items: DataFrame, products: DataFrame, orders: DataFrame, user
         F.try_divide(F.col("sale_price"), F.col("retail_price")).cast("double").alias("discount"),
         F.col("num_of_item").cast("double").alias("num_of_item"),
         F.col("age").cast("double").alias("age"),
-        returned.cast("double").alias("returned"),
     ).fillna(0.0, subset=NUMERIC)
 
 
 def return_model() -> Pipeline:
     """Logistic regression on one-hot categories and standardised numbers."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     numbers = VectorAssembler(inputCols=NUMERIC, outputCol="_num")
     scaler = StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["_num_s"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="returned", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, numbers, scaler, features, lr])
+    return Pipeline(stages=[indexer, encoder, numbers, scaler, features, lr])
+
+
+def known_returns(features: DataFrame, cutoff: str) -> DataFrame:
+    """Items created before ``cutoff`` with the label ``returned``: 1.0 if they had come back by then.
+
+    A later return, or one without a time, was not known at the cutoff and counts as none.
+    """
+    ts = F.lit(cutoff).cast("date").cast("timestamp_ntz")
+    returned = F.coalesce(F.col("returned_at") < ts, F.lit(False))
+    return features.where(F.col("created_at") < ts).withColumn("returned", returned.cast("double"))
 
 
 def score_returns(features: DataFrame, cutoff: str) -> DataFrame:
-    """Trains on items created before ``cutoff`` and scores the items created from then on."""
+    """Trains on what was known at ``cutoff`` and scores the items created from then on."""
     ts = F.lit(cutoff).cast("date").cast("timestamp_ntz")
-    model = return_model().fit(features.where(F.col("created_at") < ts))
+    past = known_returns(features, cutoff).persist()
+    model = return_model().fit(past)
+    past.unpersist()
     scored = model.transform(features.where(F.col("created_at") >= ts))
     return scored.select(
         "id", "order_id", "product_id", "created_at",
@@ -114,7 +126,7 @@ def score_returns(features: DataFrame, cutoff: str) -> DataFrame:
 def item_return_propensity(spark: SparkSession, base: str, cutoff: str | None = None,
                            recent_days: int = 90) -> DataFrame:
     """Chance of return of every item created on or after ``cutoff``, from a classifier trained
-    on the items created before it, labelled by their returned status.
+    on the items created before it and the returns known by then.
 
     Without a ``cutoff`` the recent items are those of the last ``recent_days`` days before the
     latest item (one aggregate finds that day), so the split follows the data.
@@ -134,7 +146,7 @@ def item_return_propensity(spark: SparkSession, base: str, cutoff: str | None =
 
 def linear_trend_forecast(kpis: DataFrame, horizon: int = 3, value: str = "tpv", group: str = "product_category") -> DataFrame:
     """Least-squares line of ``value`` against the calendar month per group, extended
-    ``horizon`` months past the group's last month.
+    ``horizon`` months past the last month that any group has.
 
     The fit is closed form from per-group sums (n, sum x, sum y, sum xx, sum xy), so it is one
     aggregate over the KPI table. A group with a single month forecasts that month's value.
@@ -152,6 +164,8 @@ def linear_trend_forecast(kpis: DataFrame, horizon: int = 3, value: str = "tpv",
     fitted = sums.select(group, "n", "last_x", slope.alias("slope"), "sx", "sy").withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
     )
+    # One row per group is left here, so one task can compare them all.
+    fitted = fitted.withColumn("last_x", F.max("last_x").over(Window.partitionBy(F.lit(0))))
     ahead = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     target_x = F.col("last_x") + F.col("horizon")
     target_month = F.make_date(F.floor(target_x / 12).cast("int"), (target_x % 12 + 1).cast("int"), F.lit(1))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.numbers import MONEY
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.operators.rfm import rfm_metrics as metrics_of
 from ledgerline.operators.rfm import rfm_scores as scores_of
 from ledgerline.operators.rfm import rfm_segments as segments_of
+from ledgerline.session import require_checkpoint_dir
 from ledgerline.sources.tables import read_table
 
 AS_OF = "2023-07-01"
@@ -44,7 +46,8 @@ def rfm_metrics(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame
 
 def rfm_scores(spark: SparkSession, base: str, as_of: str = AS_OF, high_is_best: bool = False) -> DataFrame:
     """Quintile scores and code per customer; by default every ordering is descending."""
-    return scores_of(rfm_metrics(spark, base, as_of), high_is_best=high_is_best)
+    scores = scores_of(rfm_metrics(spark, base, as_of), high_is_best=high_is_best)
+    return scores.select("customer_id", "r_score", "f_score", "m_score", "rfm_score")
 
 
 def rfm_scores_high_is_best(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -55,7 +58,7 @@ def rfm_scores_high_is_best(spark: SparkSession, base: str, as_of: str = AS_OF)
 def rfm_segments(spark: SparkSession, base: str, as_of: str = AS_OF, high_is_best: bool = False) -> DataFrame:
     """Every customer whose code is in the lookup, with that segment."""
     lookup = read_table(spark, base, "segment_score")
-    return segments_of(rfm_scores(spark, base, as_of, high_is_best), lookup)
+    return segments_of(rfm_scores(spark, base, as_of, high_is_best), lookup).select("customer_id", "rfm_score", "segment")
 
 
 def customers_in_segment(segments: DataFrame, segment: str = "Champions", key: str = "customer_id") -> DataFrame:
@@ -75,32 +78,52 @@ def rfm_champions_high_is_best(spark: SparkSession, base: str, as_of: str = AS_O
 
 def rfm_segment_summary(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Size and mean recency, frequency and spend of each segment."""
-    metrics = rfm_metrics(spark, base, as_of)
-    segments = segments_of(scores_of(metrics), read_table(spark, base, "segment_score"))
-    return (
-        segments.join(metrics, "customer_id")
-        .groupBy("segment")
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            F.avg("r").cast("double").alias("avg_r"),
-            F.avg("f").cast("double").alias("avg_f"),
-            F.avg("m").cast("double").alias("avg_m"),
-        )
+    scores = scores_of(rfm_metrics(spark, base, as_of))
+    return segments_of(scores, read_table(spark, base, "segment_score")).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("r").cast("double").alias("avg_r"),
+        F.avg("f").cast("double").alias("avg_f"),
+        F.avg("m").cast("double").alias("avg_m"),
     )
 
 
-def segment_snapshot(spark: SparkSession, base: str, day: str) -> DataFrame:
-    """Each customer's segment as of ``day``, from lines dated before that day only."""
-    metrics = known_customers(spark, base, metrics_of(store_lines(spark, base, before=day), day))
-    return segments_of(scores_of(metrics), read_table(spark, base, "segment_score"))
+def metrics_at(lines: DataFrame, days: list[str]) -> DataFrame:
+    """Recency, frequency and spend per customer as known at the start of each of ``days``.
+
+    One pass over ``lines``: an order is summed once per day, then orders are summed per
+    customer. ``at_0``, ``at_1``, ... hold (r, f, m) of each day, NULL for customers without
+    an earlier line.
+    """
+    starts = [F.lit(day).cast("date") for day in days]
+    per_order, per_customer, metrics = [], [], []
+    for k, start in enumerate(starts):
+        earlier = F.col("order_date") < start
+        per_order += [F.max(F.when(earlier, F.col("order_date"))).alias(f"last_{k}"),
+                      F.sum(F.when(earlier, F.col("sales"))).alias(f"m_{k}")]
+        ordered = F.col(f"last_{k}").isNotNull() & F.col("order_id").isNotNull()
+        per_customer += [F.max(f"last_{k}").alias(f"last_{k}"), F.count_if(ordered).alias(f"f_{k}"),
+                         F.sum(f"m_{k}").cast(MONEY).alias(f"m_{k}")]
+        metrics.append(F.when(F.col(f"last_{k}").isNotNull(), F.struct(
+            F.datediff(start, f"last_{k}").alias("r"), F.col(f"f_{k}").alias("f"), F.col(f"m_{k}").alias("m"))).alias(f"at_{k}"))
+    orders = lines.groupBy("customer_id", "order_id").agg(*per_order)
+    return orders.groupBy("customer_id").agg(*per_customer).select("customer_id", *metrics)
 
 
 def rfm_segment_migration(spark: SparkSession, base: str, before: str = "2023-01-01",
                           after: str = "2023-07-01") -> DataFrame:
     """Customers whose segment differs between the snapshots at ``before`` and ``after``;
     a customer without a segment at a snapshot counts as NULL there."""
-    old = segment_snapshot(spark, base, before).select("customer_id", F.col("segment").alias("segment_before"))
-    new = segment_snapshot(spark, base, after).select("customer_id", F.col("segment").alias("segment_after"))
+    require_checkpoint_dir(spark)
+    lookup = read_table(spark, base, "segment_score")
+    lines = store_lines(spark, base, before=max(before, after))
+    # Scoring reads the metrics several times; the checkpoint keeps the lines to one pass.
+    metrics = known_customers(spark, base, metrics_at(lines, [before, after])).checkpoint()
+
+    def snapshot(column: str, name: str) -> DataFrame:
+        scores = scores_of(metrics.where(F.col(column).isNotNull()).select("customer_id", f"{column}.*"))
+        return segments_of(scores, lookup).select("customer_id", F.col("segment").alias(name))
+
+    old, new = snapshot("at_0", "segment_before"), snapshot("at_1", "segment_after")
     return (
         old.join(new, "customer_id", "full_outer")
         .where(~F.col("segment_before").eqNullSafe(F.col("segment_after")))
@@ -115,7 +138,8 @@ def shop_rfm_segments(spark: SparkSession, base: str, as_of: str = "2022-09-01")
     )
     metrics = metrics_of(items, as_of, customer_col="user_id", date_col="created_at", amount_col="sale_price")
     scores = scores_of(metrics, customer_col="user_id", high_is_best=True)
-    return segments_of(scores, read_table(spark, base, "segment_score"), customer_col="user_id")
+    segments = segments_of(scores, read_table(spark, base, "segment_score"), customer_col="user_id")
+    return segments.select("user_id", "rfm_score", "segment")
 
 
 def _tile_sql(order: str) -> str:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import approximate, modeling, shop_cohorts, shop_reports, store_cleaning
-from ledgerline.plans.modeling import kmeans_segments, linear_trend_forecast, score_returns
+from ledgerline.plans.modeling import kmeans_segments, known_returns, linear_trend_forecast, score_returns
 from tests.conftest import data_dir
 
 
@@ -88,7 +88,8 @@ def test_trend_forecast_matches_least_squares(spark):
     slope, intercept = np.polyfit(x, np.array(values), 1)
     assert abs(float(got[("Tops", "2021-09")]) - (intercept + slope * (x[-1] + 1))) < 0.01
     assert abs(float(got[("Tops", "2021-10")]) - (intercept + slope * (x[-1] + 2))) < 0.01
-    assert got[("Solo", "2021-04")] == Decimal("7.00")
+    # Every category is forecast from the end of the data, also one that sold nothing lately.
+    assert got[("Solo", "2021-09")] == got[("Solo", "2021-10")] == Decimal("7.00") and len(got) == 4
 
 
 def test_return_model_ranks_held_out_items(spark):
@@ -105,12 +106,23 @@ def test_return_model_ranks_held_out_items(spark):
         "id long, created_at timestamp_ntz, category string, department string, gender string, traffic_source string, "
         "sale_price double, cost double, retail_price double, discount double, num_of_item double, age double, returned double"
     )).withColumn("order_id", F.col("id")).withColumn("product_id", F.col("id"))
+    feats = feats.withColumn("returned_at", F.when(F.col("returned") == 1, F.expr("created_at + interval 1 hour")))
     cutoff = (start + timedelta(hours=2000)).date().isoformat()
-    scored = score_returns(feats, cutoff).join(feats.select("id", "returned", "category"), "id")
+    scored = score_returns(feats.drop("returned"), cutoff).join(feats.select("id", "returned", "category"), "id")
     by_cat = {r.category: r.p for r in scored.groupBy("category").agg(F.avg("return_probability").alias("p")).collect()}
     assert scored.count() > 0 and by_cat["Jeans"] > 0.5 > by_cat["Socks"]
 
 
+def test_returns_after_the_cutoff_are_not_known(spark):
+    # Made-up items: returned before, on and after the cutoff, never, and sold after it.
+    rows = [(1, datetime(2022, 1, 1), datetime(2022, 1, 9)), (2, datetime(2022, 1, 1), datetime(2022, 2, 1)),
+            (3, datetime(2022, 1, 1), datetime(2022, 3, 1)), (4, datetime(2022, 1, 1), None),
+            (5, datetime(2022, 2, 1), datetime(2022, 2, 2))]
+    items = spark.createDataFrame(rows, "id long, created_at timestamp_ntz, returned_at timestamp_ntz")
+    got = {r.id: r.returned for r in known_returns(items, "2022-02-01").collect()}
+    assert got == {1: 1.0, 2: 0.0, 3: 0.0, 4: 0.0}
+
+
 def test_models_run_on_tables(spark, base):
     assert modeling.rfm_kmeans_segments(spark, base).select("cluster").distinct().count() <= 4
     probs = modeling.item_return_propensity(spark, base).agg(F.min("return_probability"), F.max("return_probability")).first()
