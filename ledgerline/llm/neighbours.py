@@ -3,7 +3,8 @@
 Vectors are stored in lists around centroids that a balanced clustering of a bounded sample
 gives. A vector near the border of several lists is stored in each of them. To find the lists
 for a vector, a best-first search walks a graph that links every centroid to its closest
-ones; of the lists it finds, those much farther than the nearest are left out.
+ones. How many lists a query reads is measured: some queries are compared with all vectors,
+and lists are added until they hold enough of the neighbours found so.
 """
 
 from __future__ import annotations
@@ -69,6 +70,10 @@ class CentroidGraph:
         """
         k = len(self.centroids)
         width = min(width, k)
+        if width * self.links.shape[1] >= k:  # so many links lead to most centroids: compare all at once
+            near = points @ self.centroids.T
+            found = np.argsort(-near, axis=1, kind="stable")[:, :width]
+            return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, found, axis=1)))
         first = np.unique(np.linspace(0, k - 1, min(k, max(starts, width))).astype(int))
         rows = np.arange(len(points))[:, None]
         found = np.broadcast_to(first, (len(points), len(first)))
@@ -88,6 +93,13 @@ class CentroidGraph:
             found, near = np.concatenate([found, new], axis=1), np.concatenate([near, closeness], axis=1)
             seen = np.concatenate([seen, closeness == -np.inf], axis=1)
 
+    def lists(self, points: np.ndarray, width: int, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Centroids near each of ``points``, and which of them are its lists: the nearest ``width``,
+        without those more than ``ratio`` times as far as the nearest."""
+        found, far = self.nearest(points, max(width, 8))
+        near = np.arange(found.shape[1]) < width
+        return found, np.broadcast_to(near, found.shape) if ratio is None else near & (far <= ratio * far[:, :1] + 1e-12)
+
 
 def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -100,9 +112,54 @@ def usable(vector: Column) -> Column:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
 
 
+def _closest(rows: DataFrame, points: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` vectors of ``rows`` (``embedding``) closest to each of ``points``, by comparison with every row."""
+    shared = rows.sparkSession.sparkContext.broadcast(points)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        scores, best = np.zeros((len(own), 0)), np.zeros((len(own), 0, own.shape[1]))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 5000):
+                there = _unit(_vectors(batch.column(0).slice(at, 5000)))
+                near = own @ there.T
+                top = np.argsort(-near, axis=1)[:, :k]
+                scores = np.concatenate([scores, np.take_along_axis(near, top, axis=1)], axis=1)
+                order = np.argsort(-scores, axis=1)[:, :k]
+                scores = np.take_along_axis(scores, order, axis=1)
+                best = np.take_along_axis(np.concatenate([best, there[top]], axis=1), order[:, :, None], axis=1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(np.arange(len(own)), scores.shape[1]), pa.int32()), pa.array(scores.ravel()),
+            pa.array(list(best.reshape(-1, own.shape[1])), pa.list_(pa.float64()))], ["point", "score", "embedding"])
+
+    first = Window.partitionBy("point").orderBy(F.desc("score"))
+    found = (rows.select("embedding").mapInArrow(compare, "point int, score double, embedding array<double>")
+             .withColumn("n", F.row_number().over(first)).where(F.col("n") <= k).orderBy("point", "n").select("embedding").toPandas())
+    return np.stack(found["embedding"]).reshape(len(points), -1, points.shape[1])
+
+
+def lists_for_recall(
+    graph: CentroidGraph, points: np.ndarray, closest: np.ndarray, recall: float, searched: int, copies: int, copy_ratio: float,
+) -> int:
+    """How many lists, ``searched`` or more, queries must read to find the share ``recall`` of their neighbours.
+
+    ``closest`` has the true neighbours of each of ``points``. The share found must be above
+    ``recall`` by two standard errors, so that it holds for other queries too.
+    """
+    stored, chosen = graph.lists(closest.reshape(-1, closest.shape[2]), copies, copy_ratio)
+    stored = np.where(chosen, stored, -1).reshape(*closest.shape[:2], -1)
+    while searched < len(graph.centroids):
+        read = graph.nearest(points, searched)[0]
+        found = np.array([np.isin(lists, own).any(axis=1).mean() for lists, own in zip(stored, read)])
+        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
+            return searched
+        searched += -(-searched // 4)
+    return len(graph.centroids)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 5, list_size: int = 500, sample_size: int = 50_000,
-    copies: int = 4, copy_ratio: float = 1.1, searched: int = 40, search_ratio: float = 1.5,
+    copies: int = 4, copy_ratio: float = 1.1, searched: int = 40, recall: float = 0.9, trials: int = 250,
 ) -> DataFrame:
     """The ``k`` nearest other rows, by cosine, of the rows of ``vectors`` for which ``queries`` holds.
 
@@ -111,8 +168,9 @@ def nearest_neighbours(
     not :func:`usable`, or not of the usual length, take no part.
 
     A list holds about ``list_size`` vectors and a vector is in up to ``copies`` lists, those at
-    most ``copy_ratio`` times as far as the nearest; a query reads up to ``searched`` lists within
-    ``search_ratio``. The centroids are fitted on at most about ``sample_size`` vectors; all are
+    most ``copy_ratio`` times as far as the nearest. A query reads the ``searched`` nearest lists, or
+    as many more as about ``trials`` queries, compared with all vectors, need to find the share
+    ``recall`` of their neighbours. The centroids are fitted on at most about ``sample_size`` vectors; all are
     indexed. Equal vectors are one entry with its smallest ids, which is all a result can
     show of them, and a list that is still too long is searched in parts.
     """
@@ -137,13 +195,20 @@ def nearest_neighbours(
         CentroidGraph(np.zeros((1, sizes["size"])), np.zeros((1, 1), int))
     shared = spark.sparkContext.broadcast(graph)
 
-    def assign(width: int, ratio: float):
+    if len(graph.centroids) > searched:
+        trial = questions.orderBy(F.xxhash64("key")).limit(trials).select("embedding").toPandas()["embedding"]
+        if len(trial):
+            points = _unit(np.stack(trial))
+            closest = _closest(entries, points, k + 1)[:, 1:]  # the first is the vector itself
+            searched = lists_for_recall(graph, points, closest, recall, searched, copies, copy_ratio)
+
+    def assign(width: int, ratio: float | None = None):
+        rows = min(2000, 1 + 50_000 // width)  # bounds what one batch becomes
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    part = batch.slice(at, 2000)
-                    found, far = shared.value.nearest(_unit(_vectors(part.column(0))), max(width, 8))
-                    chosen = (far <= ratio * far[:, :1] + 1e-12) & (np.arange(found.shape[1]) < width)
+                for at in range(0, batch.num_rows, rows):
+                    part = batch.slice(at, rows)
+                    found, chosen = shared.value.lists(_unit(_vectors(part.column(0))), width, ratio)
                     at_row, at_column = np.nonzero(chosen)
                     taken = part.take(pa.array(at_row))
                     yield pa.RecordBatch.from_arrays(
@@ -156,7 +221,7 @@ def nearest_neighbours(
     parts = F.broadcast(parts)  # one row per list, and lists are bounded by the sample
     postings = postings.join(parts, "list").select(
         "list", F.pmod(F.xxhash64("embedding"), "parts").cast("int").alias("part"), "embedding", "ids")
-    wanted = questions.mapInArrow(assign(searched, search_ratio), f"list int, embedding {kind}, key long")
+    wanted = questions.mapInArrow(assign(searched), f"list int, embedding {kind}, key long")
     wanted = wanted.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "embedding", "key")
 
     def compare(questions: pa.Table, stored: pa.Table) -> pa.Table:

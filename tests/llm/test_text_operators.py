@@ -248,6 +248,17 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_neighbours_among_many_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(6000, 48)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, list_size=10).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scores = unit[::20] @ unit.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -2
+    best = {(20 * q, int(v)) for q, row in enumerate(scores) for v in np.argsort(-row)[:5]}
+    assert len(found) == 1500 and len(found & best) >= 0.9 * 1500
+
+
 def test_pipeline_keeps_columns_and_documents(spark, base, texts):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
