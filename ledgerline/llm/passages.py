@@ -10,6 +10,8 @@ A passage is a number of consecutive words, 50 say. Copies are found by a full-t
 3. Each shard builds a compressed index of its stretches and looks up every window by backward
    search. Symbols are hashes of half a window, so two steps reach the threshold. The matching
    interval gives the smallest document that has the window.
+4. An anchor with very many different stretches, as of a footer that follows other words in each
+   document, would fill its shard. Its windows are compared one by one instead, by both halves.
 """
 
 from __future__ import annotations
@@ -65,10 +67,11 @@ def _stretches(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes, anchors[first].view(np.int64), first, np.diff([*first, len(anchors)])
 
 
-def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = None) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = None, most_stretches: int = 1000) -> DataFrame:
     """Windows of ``texts`` (``doc_id``, ``text``) that also start in a document with a smaller id.
 
     Returns ``doc_id`` and ``ranges``: (first window, how many), windows numbered by their first word.
+    An anchor with more than ``most_stretches`` different stretches is not indexed as a whole.
     """
     spark = texts.sparkSession
     shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +105,13 @@ def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = No
 
     pieces = stored(map_columns(texts.join(wanted, "doc_id"), cut,
                                  "anchor long, stretch long, doc_id long, first int, symbols binary"))
-    indexed = pieces.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id"), F.first("symbols").alias("symbols"))
+    crowded = stored(pieces.select("anchor", "stretch").distinct().groupBy("anchor").count()
+                     .where(F.col("count") > most_stretches).select("anchor"))
+    crowded = F.broadcast(crowded)  # few: each stands for more than most_stretches stretches
+
+    def different(how: str) -> DataFrame:
+        return pieces.join(crowded, "anchor", how).groupBy("anchor", "stretch").agg(
+            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("symbols").alias("symbols"))
 
     def look_up(table: pa.Table) -> pa.Table:
         owners = table.column("doc_id").to_numpy()
@@ -124,14 +133,31 @@ def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = No
         return pa.table(out, schema=pa.schema([("stretch", pa.int64()), ("sources", pa.list_(pa.struct(
             [("at", pa.int32()), ("n", pa.int32()), ("doc_id", pa.int64())])))]))
 
-    known = indexed.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(
-        look_up, "stretch long, sources array<struct<at: int, n: int, doc_id: long>>")
+    indexed = different("left_anti").drop("last").withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    known = indexed.groupBy("shard").applyInArrow(look_up, "stretch long, sources array<struct<at: int, n: int, doc_id: long>>")
+    known = known.unionByName(_compared_windows(different("left_semi"), window - half))
     hits = pieces.select("doc_id", "first", "stretch").join(known, "stretch").select("doc_id", F.transform(
         F.filter("sources", lambda s: s["doc_id"] < F.col("doc_id")),
         lambda s: F.struct((F.col("first") + s["at"]).alias("first"), s["n"].alias("n"))).alias("ranges"))
     return hits.where(F.size("ranges") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
+def _compared_windows(stretches: DataFrame, step: int) -> DataFrame:
+    """For each of ``stretches``, its windows that several documents have, with the smallest of those."""
+    def windows(columns: dict[str, list]) -> dict[str, list]:
+        parts = [np.frombuffer(s, np.int64) for s in columns["symbols"]]
+        counts = [len(p) - step for p in parts]
+        return {**{name: np.repeat(np.array(columns[name], np.int64), counts) for name in ("stretch", "doc_id", "last")},
+                "at": np.concatenate([np.arange(n) for n in counts]),
+                "head": np.concatenate([p[:-step] for p in parts]), "tail": np.concatenate([p[step:] for p in parts])}
+
+    single = map_columns(stretches.select("stretch", "doc_id", "last", "symbols"), windows,
+                         "stretch long, doc_id long, last long, at int, head long, tail long")
+    shared = single.groupBy("head", "tail").agg(F.min("doc_id").alias("doc_id"), F.max("last").alias("last")).where("doc_id < last")
+    return single.select("stretch", "at", "head", "tail").join(shared, ["head", "tail"]).groupBy("stretch").agg(
+        F.collect_list(F.struct("at", F.lit(1).alias("n"), "doc_id")).alias("sources"))
+
+
 def _by_phase(symbols: np.ndarray, step: int) -> np.ndarray:
     """``symbols`` reordered so that those ``step`` apart are neighbours, with a 0 after each of the ``step`` chains."""
     rows = -(-len(symbols) // step) + 1

@@ -171,6 +171,24 @@ def test_passages_of_earlier_documents_go(spark, base, texts):
         seen.update(windows)
 
 
+def test_footer_of_many_documents_does_not_fill_one_index(spark, monkeypatch):
+    footer = " ".join(f"foot{k}" for k in range(60))
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(45)) + f" {footer} end{i}") for i in range(1500)]
+    rows += [(2000 + i, text) for i, text in rows[-20:]]
+    build = passages.FmIndex
+
+    def small_index(text, owner, depth):
+        assert len(text) < 50_000
+        return build(text, owner, depth)
+
+    monkeypatch.setattr(passages, "FmIndex", small_index)
+    found = by_id(passages.repeated_windows(spark.createDataFrame(rows, "doc_id long, text string"), shards=4))
+    assert set(found) == {i for i, _ in rows} - {0}
+    for i, row in found.items():
+        starts = sorted(r["first"] + k for r in row["ranges"] for k in range(r["n"]))
+        assert starts == (list(range(57)) if i >= 2000 else list(range(45, 56)))
+
+
 def test_near_copies(spark, base, texts):
     found = by_id(near_copies.near_copies(spark, base))
     for i, text in texts.items():
