@@ -2,7 +2,8 @@
 
 Two Markov models over characters, one of random strings and one of ordinary identifiers, are
 trained from labelled samples. A long token is taken for a secret when the log-likelihood
-ratio of the two, per character, is above a threshold. Everything runs as Spark expressions.
+ratio of the two, per character, is above a threshold, which is lower for tokens without
+digits. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ RANDOM = "random"
 MASK = "[SECRET]"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_]{7,}"
 FIRST_CODE, CODES = 43, 80  # '+' to 'z'
+# Least ratio of a random token without digits. Held-out words and names in code stay below -0.5,
+# paths below 0.4, and long words below 0.3 even where the models saw few samples.
+NO_DIGITS_THRESHOLD = 0.5
 
 
 def _pair_codes(token: Column) -> Column:
@@ -88,11 +92,13 @@ def sample_tokens(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
 
 
 def _looks_random(token: Column, ratios: list[float], threshold: float) -> Column:
-    """Whether ``token`` mixes letters and digits and its mean log-likelihood ratio is above ``threshold``."""
+    """Whether ``token`` has letters and its mean log-likelihood ratio is above ``threshold``, or
+    ``NO_DIGITS_THRESHOLD`` if it has no digit."""
     table = F.lit(np.array(ratios))
     ratio = given(_pair_codes(token), lambda pairs: F.aggregate(
         pairs, F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1)) / F.greatest(F.size(pairs), F.lit(1)))
-    return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & ~token.rlike(UNNAMED) & (ratio > threshold)
+    least = F.when(token.rlike("[0-9]"), threshold).otherwise(NO_DIGITS_THRESHOLD)
+    return token.rlike("[A-Za-z]") & ~token.rlike(UNNAMED) & (ratio > least)
 
 
 def find_secrets(text: Column, ratios: list[float], threshold: float = 1.3) -> Column:

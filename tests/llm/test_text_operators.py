@@ -95,10 +95,10 @@ def test_masked_secrets_leave_other_text_alone(spark):
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(1000)]
     ratios = secrets.train_random_model(spark.createDataFrame(
         [(a + b, False) for a in ENGLISH for b in ENGLISH] + [(key, True) for key in keys], "token string, random boolean"))
-    token = "q9Zx7LpW2vRt8KmB4nYc6HdF"
-    df = spark.createDataFrame([(None,), ("",), ("password=abcdef1 ok",), (f"see {token} there",), ("internationalization of words",)], "t string")
+    token, letters = "q9Zx7LpW2vRt8KmB4nYc6HdF", "qZxLpWvRtKmBnYcHdFgJ"  # made up for this test
+    df = spark.createDataFrame([(None,), ("",), ("password=abcdef1 ok",), (f"see {token} there",), (f"see {letters} there",), ("internationalization of words",)], "t string")
     assert [r[0] for r in df.select(secrets.mask_secrets(F.col("t"), ratios)).collect()] == [
-        None, "", "password=[SECRET] ok", "see [SECRET] there", "internationalization of words"]
+        None, "", "password=[SECRET] ok", "see [SECRET] there", "see [SECRET] there", "internationalization of words"]
 
 
 def test_edited_fingerprints(spark, base, texts):
