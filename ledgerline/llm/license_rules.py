@@ -106,8 +106,9 @@ def license_rules() -> Iterator[Rule]:
         yield Rule(name, "spdx", f"spdx license identifier {_words(name)}", 1.0)
     for code, name, versions in GNU:
         for version in versions:
-            yield Rule(f"{code}-{version}-or-later", "license", f"{name} {_version(version)} or (?:any|\\(at your option\\)) later", 1.0)
-            yield Rule(f"{code}-{version}", "license", f"{name} (?:as published by the free software foundation )?{_version(version)}", 1.0)
+            named = f"{name} (?:as published by the free software foundation )?(?:either )?{_version(version)}"
+            yield Rule(f"{code}-{version}-or-later", "license", f"{named} (?:of the license )?or (?:at your option )?any later", 1.0)
+            yield Rule(f"{code}-{version}", "license", named, 1.0)
             yield Rule(f"{code}-{version}", code.lower(), f"(?:gnu )?{code.lower()} {_version(version)}", 0.9)
         yield Rule(code, "license", f"gnu {name}", 0.8)
     for code, name in CC_ELEMENTS.items():

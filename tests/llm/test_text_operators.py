@@ -43,6 +43,8 @@ def made_texts() -> dict[int, str | None]:
     texts[402] = 'password = "hunter2hunter2" AKIA' + "Q7X2" * 5 + " " + "0a1b" * 8 + " token: abc secret=a1b2c3d4"
     texts[403] = "Licensed under CC BY-NC 4.0. CC BY, GNU General Public License version 3 or any later. All rights reserved"
     texts[404] = "the " * 300
+    texts[405] = ("under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+                  "version 2 of the License, or (at your option) any later version.")
     return texts
 
 
@@ -227,6 +229,8 @@ def test_licences(spark, base, texts):
         assert tuple(found[i])[1:6] == expected
     labels = found[403]["labels"].split(",")
     assert "CC-BY-NC-4.0" in labels and "GPL-3.0-or-later" in labels and "GPL-3.0" not in labels
+    notice = found[405]["labels"].split(",")
+    assert "GPL-2.0-or-later" in notice and "GPL-2.0" not in notice
 
 
 def test_languages_of_held_out_and_mixed_texts(spark, base):
