@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,16 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, so that it is computed once."""
-    path = f"{require_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored(*parts: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """``parts``, tables with the same columns, written to the shared checkpoint folder one after another and
+    read back as one table, so that they are computed once."""
+    spark = parts[0].sparkSession
+    path = f"{require_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    for k, part in enumerate(parts):
+        writer = part.write if partition_by is None else part.write.partitionBy(partition_by)
+        writer.parquet(path if len(parts) == 1 else f"{path}/{k}")
+    folders = [path] if len(parts) == 1 else [f"{path}/{k}" for k in range(len(parts))]
+    return spark.read.schema(parts[0].schema).parquet(*folders)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,6 +42,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def filesystem(folder: str) -> tuple[fs.FileSystem, str]:
+    """Any store that Arrow reaches by URI, and the path in it; a bare path is a local or mounted folder."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(folder)
+
+
 def map_columns(df: DataFrame, compute: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Runs ``compute`` on the columns of each Arrow batch, given and returned as lists.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.documents import read_documents, texts_by_id, tokenizer_path
+from ledgerline.llm.documents import filesystem, read_documents, texts_by_id, tokenizer_path
 from ledgerline.llm.tokens import tokenizer_encoder
 from ledgerline.session import require_checkpoint_dir
 
@@ -38,13 +38,6 @@ class TokenCorpus:
     shards: list[tuple[str, int, int]]
 
 
-def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
-    """Any store that Arrow reaches by URI; a bare path is a local or mounted folder."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> TokenCorpus:
     """Encodes ``docs`` (``doc_id``, ``text``) and writes them under ``folder``, a store all executors share.
 
@@ -64,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         encoder = tokenizer_encoder(tokenizer)
         partition = TaskContext.get().partitionId()
         shard = f"{partition:06d}-{uuid.uuid4().hex}"
-        store, path = _filesystem(folder)
+        store, path = filesystem(folder)
         ids_of, offsets = [], [np.zeros(1, "<u8")]
         with store.open_output_stream(f"{path}/{shard}.bin") as out:
             for batch in batches:
@@ -83,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             "partition": pa.array([partition], pa.int32()), "shard": [shard],
             "documents": [len(index) - 1], "tokens": [int(index[-1])]})
 
-    store, path = _filesystem(folder)
+    store, path = filesystem(folder)
     store.create_dir(path, recursive=True)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (texts_by_id(docs).repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
@@ -112,7 +105,7 @@ def read_token_files(spark: SparkSession, corpus: TokenCorpus) -> DataFrame:
     ``n_tokens`` and ``ids_crc32``, the checksum of its ids as little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _filesystem(corpus.folder)
+        store, path = filesystem(corpus.folder)
         for batch in batches:
             for k in batch.column(0).to_pylist():
                 shard, documents, base = corpus.shards[k]
