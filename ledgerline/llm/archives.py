@@ -142,7 +142,7 @@ def _scan(file: str) -> Iterator[tuple[int, int, dict[str, str]]]:
             offset += length
 
 
-def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 24, block: int = 1 << 26) -> DataFrame:
+def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 24, block: int = 1 << 24) -> DataFrame:
     """The pages behind the rows of ``index`` (from :func:`index_archives`) that are responses or revisits.
 
     Records at most ``gap`` bytes apart in a file are fetched in one read of up to ``most``
@@ -161,7 +161,9 @@ def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 24, bloc
                     RECORD_SCHEMA.replace(",", "").split()[::2])
 
     places = index.where(F.col("record_type").isin("response", "revisit")).select("file", "offset", "length")
-    return (places.repartition("file", F.floor(F.col("offset") / block)).sortWithinPartitions("file", "offset")
+    # The rows are small for what they stand for, so the number of tasks follows the bytes to read.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // block
+    return (places.repartition(tasks, "file", F.floor(F.col("offset") / block)).sortWithinPartitions("file", "offset")
             .mapInArrow(read, RECORD_SCHEMA))
 
 

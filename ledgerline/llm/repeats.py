@@ -98,18 +98,19 @@ def last_endings(words: list[int]) -> Iterator[tuple[int, int, int]]:
     parts: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for i, state in enumerate(tree.prefix):
         while state > 0:
-            reach, colours = length[state], parts[top[state]]
+            reach, colours, passed = length[state], parts[top[state]], 0
             while colours and colours[-1][0] <= reach:
-                yield i, colours[-1][1], colours.pop()[0]
-            if colours:
+                passed, before = colours.pop()
+                yield i, before, passed
+            if colours and passed < reach:
                 yield i, colours[-1][1], reach
             colours.append((reach, i))
             state = link[top[state]]
 
 
 def find_runs(words: np.ndarray, repeats: int = 4, shortest: int = 6) -> list[Run]:
-    """All runs in ``words`` (numbers that are equal for equal words) of at least ``shortest`` words and
-    ``repeats`` (3 or more) times their smallest period, by start, then period."""
+    """All runs in ``words`` (numbers that are equal for equal words) of at least ``shortest`` (4 or more)
+    words and ``repeats`` (3 or more) times their smallest period, by start, then period."""
     runs = []
     for a, b in _repetitive_parts(words, repeats, shortest):
         part, ends = words[a:b].tolist(), {}
@@ -130,7 +131,7 @@ def _repetitive_parts(words: np.ndarray, repeats: int, shortest: int) -> list[tu
     most the length of the part divided by ``repeats``.
     """
     n = len(words) - 2
-    if n < shortest - 2:
+    if n < max(shortest, 4) - 2:
         return []
     # Different threes with one hash only keep a part that could have gone.
     mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
