@@ -64,23 +64,28 @@ def _vector_sums(words: DataFrame, min_docs: int) -> DataFrame:
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=LARGEST_INT)
     model = vectorizer.fit(words)
     vocabulary = words.sparkSession.sparkContext.broadcast(pa.array(model.vocabulary, pa.string()))
+    terms = max(len(vocabulary.value), 1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = vocabulary.value
         for batch in batches:
             sources = batch.column(0).dictionary_encode()
             vectors = batch.column(1)
             indices, values = vectors.field("indices"), vectors.field("values")
             row = np.repeat(sources.indices.to_numpy(), np.diff(indices.offsets.to_numpy())).astype(np.int64)
-            cells, at = np.unique(row * len(terms) + indices.flatten().to_numpy(), return_inverse=True)
+            cells, at = np.unique(row * terms + indices.flatten().to_numpy(), return_inverse=True)
             # Counts are whole numbers, far below where doubles lose them.
             sums = np.bincount(at, values.flatten().to_numpy(), len(cells)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [sources.dictionary.take(pa.array(cells // max(len(terms), 1))), terms.take(pa.array(cells % max(len(terms), 1))),
-                 pa.array(sums)], ["source", "term", "n"])
+                [sources.dictionary.take(pa.array(cells // terms)), pa.array((cells % terms).astype(np.int32)), pa.array(sums)],
+                ["source", "index", "n"])
 
-    sums = model.transform(words).select("source", "vector").mapInArrow(add, "source string, term string, n long")
-    return sums.groupBy("source", "term").agg(F.sum("n").alias("n"))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), vocabulary.value.take(batch.column(1)), batch.column(2)],
+                                             ["source", "term", "n"])
+
+    sums = model.transform(words).select("source", "vector").mapInArrow(add, "source string, index int, n long")
+    return sums.groupBy("source", "index").agg(F.sum("n").alias("n")).mapInArrow(name, "source string, term string, n long")
 
 
 def _share(count: Column, total: Column) -> Column:
@@ -143,20 +148,26 @@ def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
     a_none, b_none, a_p, b_p = (F.col(name) for name in ("a_none", "b_none", "a_p", "b_p"))
     absent = _difference(a_none, b_none)
     alike = shares.groupBy("lang", "source", "none", "p").agg(F.count(F.lit(1)).alias("terms"))
-    other = F.col("a_source") != F.col("b_source")
 
-    def values(a: DataFrame, b: DataFrame, on: list[str], value: Column) -> DataFrame:
-        return a.join(b, on).where(other).select("lang", "a_source", "b_source", value.alias("value"))
+    def values(a: DataFrame, b: DataFrame, value: Column) -> DataFrame:
+        return a.join(b, "lang").where("a_source <> b_source").select("lang", "a_source", "b_source", value.alias("value"))
+
+    def both(p: Column, q: Column, no_p: Column, no_q: Column) -> Column:
+        return F.sum(_difference(p, q) - _difference(p, no_q) - _difference(no_p, q) + _difference(no_p, no_q))
 
-    common = _difference(a_p, b_p) - _difference(a_p, b_none) - _difference(a_none, b_p) + absent
+    # Terms of both sources, each pair of sources once, with the differences in both directions.
+    common = (sides(shares, "a", "p", "term").withColumnRenamed("a_term", "term")
+              .join(sides(shares, "b", "p", "term").withColumnRenamed("b_term", "term"), ["lang", "term"]).where("a_source < b_source")
+              .groupBy("lang", "a_source", "b_source").agg(
+                  both(a_p, b_p, a_none, b_none).alias("there"), both(b_p, a_p, b_none, a_none).alias("back")))
+    common = common.select("lang", F.explode(F.array(
+        F.struct("a_source", "b_source", F.col("there").alias("value")),
+        F.struct(F.col("b_source").alias("a_source"), F.col("a_source").alias("b_source"), F.col("back").alias("value")))).alias("v"))
     parts = (
-        values(sides(groups, "a", "kept"), sides(groups, "b"), ["lang"], F.coalesce(F.col("a_kept") * absent, F.lit(0)))
-        .unionByName(values(sides(alike, "a", "p", "terms"), sides(groups, "b"), ["lang"],
-                            F.col("a_terms") * (_difference(a_p, b_none) - absent)))
-        .unionByName(values(sides(groups, "a"), sides(alike, "b", "p", "terms"), ["lang"],
-                            F.col("b_terms") * (_difference(a_none, b_p) - absent)))
-        .unionByName(values(sides(shares, "a", "p", "term").withColumnRenamed("a_term", "term"),
-                            sides(shares, "b", "p", "term").withColumnRenamed("b_term", "term"), ["lang", "term"], common)))
+        values(sides(groups, "a", "kept"), sides(groups, "b"), F.coalesce(F.col("a_kept") * absent, F.lit(0)))
+        .unionByName(values(sides(alike, "a", "p", "terms"), sides(groups, "b"), F.col("a_terms") * (_difference(a_p, b_none) - absent)))
+        .unionByName(values(sides(groups, "a"), sides(alike, "b", "p", "terms"), F.col("b_terms") * (_difference(a_none, b_p) - absent)))
+        .unionByName(common.select("lang", "v.*")))
     return parts.groupBy("lang", "a_source", "b_source").agg(F.sum("value").alias("value")).select(
         "lang", F.col("a_source").alias("source"), F.lit("pair").alias("part"), F.col("b_source").alias("item"), "value")
 
