@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import with_global_position
@@ -32,6 +32,28 @@ def exact_percentiles(df: DataFrame, col: str, fractions: list[float], names: li
     return pos.agg(*aggs)
 
 
+def percentiles_of_counts(counts: DataFrame, by: list[str], col: str, count: str, fractions: dict[str, float]) -> DataFrame:
+    """The continuous percentiles of ``col`` per group ``by``, exact, from how often each value occurs.
+
+    ``counts`` has a row per group and distinct value (not NULL), with its ``count``; ``fractions``
+    names the percentiles. For n values, p stands at ``1 + p*(n-1)``, linearly interpolated. A
+    group is sorted by its distinct values only, however often they repeat.
+    """
+    through = Window.partitionBy(*by).orderBy(col)
+    placed = counts.withColumn("_end", F.sum(count).over(through)).withColumn("_n", F.sum(count).over(Window.partitionBy(*by)))
+    value, first = F.col(col).cast("double"), F.col("_end") - F.col(count) + 1
+
+    def at(place):
+        return F.max(F.when((first <= place) & (place <= F.col("_end")), value))
+
+    def percentile(p: float):
+        place = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return placed.groupBy(*by).agg(*[percentile(p).alias(name) for name, p in fractions.items()])
+
+
 def approx_percentiles(
     df: DataFrame, col: str, fractions: list[float], names: list[str], accuracy: int = 10000
 ) -> DataFrame:

@@ -13,7 +13,8 @@ from ledgerline.plans.sqlparts import cents_to_money, half_up_div, hundredths_ra
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.session import table_location
 from ledgerline.sources.schemas import SHOP_ORDER_ITEMS, SHOP_ORDERS
-from ledgerline.sources.sinks import replace_table, upsert_latest
+from ledgerline.sources.buckets import upsert_latest
+from ledgerline.sources.sinks import replace_table
 from ledgerline.sources.tables import read_table
 
 
@@ -118,7 +119,7 @@ def order_current_status(spark: SparkSession, base: str) -> DataFrame:
     orders = read_table(spark, base, "shop_orders")
     state = current_status(orders, read_table(spark, base, "shop_order_updates"))
     table = upsert_latest(
-        spark, state, table_location(spark, "order_status", base), "order_id",
+        state, table_location(spark, "order_status", base), "order_id",
         ["from_feed", "status_at", "received_at", "update_id"],
     )
     return table.join(orders.select("order_id"), "order_id", "left_semi").select("order_id", "status", "status_at", "from_feed")

@@ -324,6 +324,21 @@ SELECT * FROM r WHERE rank_per_month <= 5
 
 # ---------------------------------------------------------------- trailing daily revenue
 
+def daily_category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
+    """``revenue`` per day ``d`` and product ``category``, NULL without any price; copies of an item count once.
+
+    Items are added up per product first, so a best-selling product meets the products as one row a day.
+    """
+    per_product = (
+        drop_copies(items.select("id", "product_id", "created_at", "sale_price"), "id")
+        .where(F.col("product_id").isNotNull())
+        .groupBy(F.to_date("created_at").alias("d"), "product_id")
+        .agg(F.sum("sale_price").alias("_rev"))
+    )
+    dims = products.select(F.col("id").alias("product_id"), "category")
+    return per_product.join(dims, "product_id").groupBy("d", "category").agg(F.sum("_rev").cast(MONEY).alias("revenue"))
+
+
 def trailing_daily_category_revenue(spark: SparkSession, base: str, as_of: str = "2022-04-15",
                                     months: int = 3) -> DataFrame:
     """Daily revenue per product category over the ``months`` calendar months up to and
@@ -337,17 +352,8 @@ def trailing_daily_category_revenue(spark: SparkSession, base: str, as_of: str =
         .where((F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(end)))
         .select("id", "product_id", "created_at", "sale_price")
     )
-    per = (
-        drop_copies(items, "id")
-        .where(F.col("product_id").isNotNull())
-        .groupBy(F.to_date("created_at").alias("d"), "product_id")
-        .agg(F.sum("sale_price").alias("_rev"))
-    )
-    dims = read_table(spark, base, "shop_products").select(F.col("id").alias("product_id"), "category")
     return (
-        per.join(dims, "product_id")
-        .groupBy("d", "category")
-        .agg(F.sum("_rev").cast(MONEY).alias("revenue"))
+        daily_category_revenue(items, read_table(spark, base, "shop_products"))
         .select(day_text(F.col("d")).alias("dates"), F.col("category").alias("product_categories"), "revenue")
         .orderBy("dates", "product_categories")
     )
@@ -364,6 +370,64 @@ GROUP BY 1, 2
 """
 
 
+def category_revenue_to_date(spark: SparkSession, base: str, as_of: str = "2022-04-15") -> DataFrame:
+    """Revenue per day and product category up to and including the day ``as_of``, and the category's
+    total from its first item through that day. Days without items have no row; a total of no prices is NULL."""
+    end = datetime.combine(date.fromisoformat(as_of) + timedelta(days=1), datetime.min.time())
+    items = read_table(spark, base, "shop_order_items").where(F.col("created_at") < wall_clock(end))
+    through = Window.partitionBy("category").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = daily_category_revenue(items, read_table(spark, base, "shop_products"))
+    return daily.withColumn("revenue_to_date", F.sum("revenue").over(through).cast(MONEY)).select(
+        day_text(F.col("d")).alias("dates"), F.col("category").alias("product_categories"), "revenue", "revenue_to_date")
+
+
+CATEGORY_REVENUE_TO_DATE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM shop_order_items WHERE created_at < TIMESTAMP '2022-04-16'),
+d AS (SELECT CAST(i.created_at AS DATE) AS d, p.category, sum(i.sale_price) AS revenue
+      FROM i JOIN shop_products p ON i.product_id = p.id GROUP BY 1, 2)
+SELECT strftime(d, '%Y-%m-%d') AS dates, category AS product_categories, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(revenue) OVER (PARTITION BY category ORDER BY d) AS DECIMAL(18,2)) AS revenue_to_date
+FROM d
+"""
+
+
+def daily_category_revenue_alerts(spark: SparkSession, base: str, days: int = 28, threshold: float = 2.0) -> DataFrame:
+    """Days on which a category's revenue is more than ``threshold`` standard deviations from its last ``days`` days.
+
+    A category's days run without gaps from its first item to the last day with any item, with
+    0.00 where nothing sold, so a day without sales can be an alert. The day itself is not
+    part of what it is compared with, and the first ``days`` days are not judged.
+    """
+    daily = daily_category_revenue(read_table(spark, base, "shop_order_items"), read_table(spark, base, "shop_products"))
+    last = daily.agg(F.max("d")).scalar()
+    every = daily.groupBy("category").agg(F.min("d").alias("first")).select("category", "first", last.alias("last")).select(
+        "category", F.explode(F.sequence("first", "last")).alias("d"))
+    same = F.col("a.category").eqNullSafe(F.col("b.category")) & (F.col("a.d") == F.col("b.d"))
+    filled = every.alias("a").join(daily.alias("b"), same, "left").select(
+        "a.category", "a.d", F.coalesce("b.revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+    before = Window.partitionBy("category").orderBy("d").rowsBetween(-days, -1)
+    value = F.col("revenue").cast("double")
+    judged = filled.select("*", F.count(F.lit(1)).over(before).alias("n"), F.avg(value).over(before).alias("usual_revenue"),
+                           F.stddev_samp(value).over(before).alias("sd")).where((F.col("n") == days) & (F.col("sd") > 0))
+    return judged.withColumn("z_score", (value - F.col("usual_revenue")) / F.col("sd")).where(F.abs("z_score") > threshold).select(
+        day_text(F.col("d")).alias("dates"), F.col("category").alias("product_categories"), "revenue", "usual_revenue", "z_score")
+
+
+DAILY_CATEGORY_REVENUE_ALERTS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM shop_order_items),
+j AS (SELECT CAST(i.created_at AS DATE) AS d, p.category, i.sale_price FROM i JOIN shop_products p ON i.product_id = p.id),
+e AS (SELECT category, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM j), INTERVAL 1 DAY)) AS DATE) AS d FROM j GROUP BY 1),
+f AS (SELECT e.category, e.d, CAST(coalesce(sum(j.sale_price), 0) AS DECIMAL(18,2)) AS revenue
+      FROM e LEFT JOIN j ON e.d = j.d AND e.category IS NOT DISTINCT FROM j.category GROUP BY 1, 2),
+w AS (SELECT *, count(*) OVER b AS n, avg(CAST(revenue AS DOUBLE)) OVER b AS usual_revenue,
+             stddev_samp(CAST(revenue AS DOUBLE)) OVER b AS sd
+      FROM f WINDOW b AS (PARTITION BY category ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT strftime(d, '%Y-%m-%d') AS dates, category AS product_categories, revenue, usual_revenue,
+       (CAST(revenue AS DOUBLE) - usual_revenue) / sd AS z_score
+FROM w WHERE n = 28 AND sd > 0 AND abs((CAST(revenue AS DOUBLE) - usual_revenue) / sd) > 2
+"""
+
+
 # ---------------------------------------------------------------- category KPIs
 
 def category_kpis(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Table writers: replace, append, and replace-by-key (upsert) on Parquet folders."""
+"""Table writers on Parquet folders: replace and append. See ``buckets`` for merging by key."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from ledgerline.session import require_checkpoint_dir
-
 
 VERSIONS = "written_at timestamp_ntz, folder string"
 
@@ -67,52 +65,6 @@ def save_as_catalog_table(df: DataFrame, name: str, partition_by: list[str] | No
     return df.sparkSession.table(name)
 
 
-BUCKET = "_bucket"
-
-
-def upsert_latest(
-    spark: SparkSession, new_rows: DataFrame, path: str, key: str | list[str], version_cols: list[str],
-    buckets: int = 64,
-) -> DataFrame:
-    """Merge ``new_rows`` into the table at ``path``, keeping per ``key`` (one column or several)
-    the row with the greatest ``version_cols`` (compared left to right). At equal versions a new
-    row replaces a stored one.
-
-    The table is partitioned into ``buckets`` hash buckets of the key. Only the buckets that
-    the new rows touch are read, merged and replaced (dynamic partition overwrite), so a
-    small batch of changes rewrites a small part of a large table. Re-applying the same rows
-    changes nothing. When the table already exists the merged buckets are checkpointed
-    before they are replaced, because a Parquet table cannot be overwritten while it is
-    being read.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    existing = read_if_exists(spark, path)
-    if new_rows.isEmpty():
-        # Nothing to merge (an empty micro-batch, say): leave the table as it is.
-        return existing.select(*new_rows.columns) if existing is not None else new_rows
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = new_rows.withColumn(BUCKET, bucket).withColumn("_new", F.lit(True))
-    merged = incoming
-    if existing is not None:
-        # At most ``buckets`` small integers reach the driver, to prune the read to them.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        kept = existing.where(F.col(BUCKET).isin(touched)).withColumn("_new", F.lit(False)).select(*incoming.columns)
-        merged = kept.unionByName(incoming)
-    others = [c for c in new_rows.columns if c not in keys and c not in version_cols]
-    latest = (
-        merged.groupBy(BUCKET, *keys)
-        .agg(F.max(F.struct(*version_cols, "_new", *others)).alias("_v"))
-        .select(BUCKET, *keys, *[F.col(f"_v.{c}").alias(c) for c in version_cols + others])
-    )
-    if existing is not None:
-        require_checkpoint_dir(spark)
-        latest = latest.checkpoint(eager=True)
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        latest = latest.hint("rebalance", BUCKET)
-    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path).select(*new_rows.columns)
-
-
 def run_timestamp() -> datetime:
     """Wall-clock time of a job run, in UTC without zone, for monitoring tables."""
     return datetime.now(timezone.utc).replace(tzinfo=None)

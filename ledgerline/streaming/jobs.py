@@ -8,13 +8,12 @@ written per micro-batch into a ``batch_id=<n>`` partition that a replayed batch
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.functions.dates import day_text, hour_start, month_number, month_start, month_text, year_text
 from ledgerline.functions.numbers import MONEY, money
+from ledgerline.operators.cohorts import buyer_months, cohort_counts
 from ledgerline.operators.typing import accepted, quarantined, type_with_failures
 from ledgerline.plans.shop_cohorts import COHORT_USER_COUNTS_SQL
 from ledgerline.plans.shop_quality import latest_changes
@@ -22,7 +21,8 @@ from ledgerline.plans.shop_reports import MONTHLY_BUYERS_ORDERS_SQL, MONTHLY_CAT
 from ledgerline.plans.store_cleaning import enrich
 from ledgerline.plans.store_sql import ENRICHED_CTE
 from ledgerline.sources.schemas import STORE_SALES_RAW_COLUMNS
-from ledgerline.sources.sinks import read_if_exists, upsert_latest
+from ledgerline.sources.buckets import read_buckets, upsert_latest
+from ledgerline.sources.sinks import read_if_exists
 from ledgerline.sources.tables import read_table, stream_table
 from ledgerline.streaming.runner import StreamTables, run_available
 
@@ -33,11 +33,11 @@ def _replace(path: str):
     return write
 
 
-def _upsert_by(spark: SparkSession, path: str, keys: list[str]):
+def _upsert_by(path: str, keys: list[str]):
     """foreachBatch writer for update-mode aggregates: each micro-batch's changed groups
     replace their previous values (the later batch wins), touching only their buckets."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch.withColumn("_batch", F.lit(batch_id).cast("long")), path, keys, ["_batch"])
+        upsert_latest(batch.withColumn("_batch", F.lit(batch_id).cast("long")), path, keys, ["_batch"])
     return write
 
 
@@ -46,6 +46,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return existing if existing is not None else spark.createDataFrame([], schema)
 
 
+def _merged_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    merged = read_buckets(spark, path)
+    return merged if merged is not None else spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------- monthly activity
 
 def monthly_buyers_orders_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -77,64 +82,33 @@ def monthly_buyers_orders_stream(spark: SparkSession, source: str, max_files_per
 
 # ---------------------------------------------------------------- cohorts
 
-def _cell_changes(periods: int):
-    """State function for ``applyInPandasWithState``: per buyer it keeps the set of order
-    months (as month numbers) and emits, for every change of that set, -1 for each
-    (cohort, index) cell the buyer left and +1 for each cell the buyer entered."""
-
-    def cells(months: set[int]) -> set[tuple[int, int]]:
-        if not months:
-            return set()
-        first = min(months)
-        return {(first, m - first + 1) for m in months if m - first + 1 <= periods}
-
-    def apply(key, batches, state):
-        months = set(state.get[0]) if state.exists else set()
-        before = cells(months)
-        for pdf in batches:
-            months.update(int(m) for m in pdf["month"])
-        after = cells(months)
-        state.update((sorted(months),))
-        rows = [(c, i, 1) for c, i in after - before] + [(c, i, -1) for c, i in before - after]
-        yield pd.DataFrame(rows, columns=["cohort", "index", "delta"]).astype({"cohort": "int32", "index": "int32", "delta": "int64"})
-
-    return apply
+MONTHS_PER_BITMAP = 60  # five years fit in one long
 
 
 def cohort_user_counts_stream(spark: SparkSession, source: str, periods: int = 4,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Cohort buyer counts for months 1..periods kept current from the orders export.
 
-    A custom stateful operator keeps, per buyer, the set of months with orders (at most one
-    entry per calendar month), so a late early order moves the buyer to the earlier cohort.
-    It emits only the cell changes of the buyers seen in a micro-batch; each micro-batch's
-    changes land in a ``batch_id=<n>`` partition (replays overwrite it), and the counts are
-    the sums of the changes. Work per micro-batch grows with the buyers in it, not with all
-    buyers.
+    A buyer's order months are bits, one bitmap per five years: a streaming ``bit_or``, to
+    which repeated orders add nothing and a late early order adds an earlier month, whatever
+    was counted before. Each micro-batch upserts the bitmaps it changed; the counts are
+    taken from the table of bitmaps.
     """
     tables = StreamTables(spark, "cohort_user_counts", source)
-    orders = stream_table(spark, source, "shop_orders", max_files_per_trigger)
-    months = orders.where(F.col("user_id").isNotNull()).select("user_id", month_number(F.col("created_at")).alias("month"))
-    changes = months.groupBy("user_id").applyInPandasWithState(
-        _cell_changes(periods), "cohort int, index int, delta long", "months array<int>", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    log = tables.table("cell_changes")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
-    run_available(changes, tables, "append", record)
-    deltas = read_if_exists(spark, log)
-    if deltas is None:
-        return spark.createDataFrame([], "cohort_date string, index int, cnt bigint")
-    first_day = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"), F.lit(1))
-    return (
-        deltas.groupBy("cohort", "index").agg(F.sum("delta").alias("cnt"))
-        .where(F.col("cnt") > 0)
-        .select(month_text(first_day).alias("cohort_date"), F.col("index").cast("int").alias("index"),
-                F.col("cnt").cast("long").alias("cnt"))
+    orders = stream_table(spark, source, "shop_orders", max_files_per_trigger).where(F.col("user_id").isNotNull())
+    month = month_number(F.col("created_at"))
+    bitmaps = (
+        orders.select("user_id", F.floor(month / MONTHS_PER_BITMAP).cast("int").alias("years"),
+                      F.call_function("shiftleft", F.lit(1).cast("long"), (month % MONTHS_PER_BITMAP).cast("int")).alias("bit"))
+        .groupBy("user_id", "years").agg(F.bit_or("bit").alias("months"))
     )
+    run_available(bitmaps, tables, "update", _upsert_by(tables.table("bitmaps"), ["user_id", "years"]))
+    known = _merged_or_empty(spark, tables.table("bitmaps"), "user_id bigint, years int, months bigint")
+    bits = F.filter(F.sequence(F.lit(0), F.lit(MONTHS_PER_BITMAP - 1)), lambda k: F.getbit("months", k) == 1)
+    months = known.select("user_id", "years", F.explode(bits).alias("bit")).select(
+        "user_id", (F.col("years") * MONTHS_PER_BITMAP + F.col("bit")).alias("month"))
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
+    return cohort_counts(buyer_months(months.select("user_id", first_day.alias("created_at"))), periods)
 
 
 # ---------------------------------------------------------------- daily category revenue
@@ -157,8 +131,8 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, products_bas
         .select(day_text(F.col("d")).alias("dates"), F.col("category").alias("product_category"),
                 F.col("_rev").cast(MONEY).alias("revenue"), "items")
     )
-    run_available(daily, tables, "update", _upsert_by(spark, tables.table("result"), ["dates", "product_category"]))
-    result = _read_or_empty(
+    run_available(daily, tables, "update", _upsert_by(tables.table("result"), ["dates", "product_category"]))
+    result = _merged_or_empty(
         spark, tables.table("result"), "dates string, product_category string, revenue decimal(18,2), items bigint"
     )
     return result.select("dates", "product_category", "revenue", "items")
@@ -193,10 +167,10 @@ def order_status_stream(spark: SparkSession, source: str, max_files_per_trigger:
     status_table = tables.table("status")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, status_table, "order_id", ["updated_at", "received_at", "update_id"])
+        upsert_latest(batch, status_table, "order_id", ["updated_at", "received_at", "update_id"])
 
     run_available(latest, tables, "update", upsert)
-    table = _read_or_empty(
+    table = _merged_or_empty(
         spark, status_table,
         "order_id bigint, status string, updated_at timestamp_ntz, received_at timestamp_ntz, update_id bigint",
     )
@@ -221,12 +195,12 @@ def hourly_status_changes_stream(spark: SparkSession, source: str, max_lateness_
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _upsert_by(spark, on_time, keys)(batch.where(~F.col("late")).drop("late"), batch_id)
-        _upsert_by(spark, side, keys)(batch.where(F.col("late")).drop("late"), batch_id)
+        _upsert_by(on_time, keys)(batch.where(~F.col("late")).drop("late"), batch_id)
+        _upsert_by(side, keys)(batch.where(F.col("late")).drop("late"), batch_id)
         batch.unpersist()
 
     run_available(hourly, tables, "update", split)
-    result = _read_or_empty(spark, on_time, "window_start timestamp_ntz, status string, changes bigint")
+    result = _merged_or_empty(spark, on_time, "window_start timestamp_ntz, status string, changes bigint")
     return result.select("window_start", "status", "changes")
 
 

@@ -15,12 +15,16 @@ JOBS = {
         "monthly_order_value_per_order", "monthly_activity_by_country", "age_extreme_users", "age_extreme_counts",
         "age_extreme_counts_2019_2022", "monthly_product_profit", "lowest_profit_products_per_month",
         "top_profit_products_per_month", "trailing_daily_category_revenue", "monthly_category_kpis",
-        "category_dashboard_dataset", "category_growth_backward", "category_revenue_share",
+        "category_dashboard_dataset", "category_growth_backward", "category_revenue_share", "category_revenue_to_date",
+        "daily_category_revenue_alerts",
     ],
     "ledgerline.plans.shop_cohorts": [
         "cohort_assignment", "cohort_user_counts", "cohort_retention", "cohort_retention_12_months",
-        "cohort_retention_by_traffic_source", "monthly_new_and_returning_buyers",
+        "cohort_retention_by_traffic_source", "monthly_new_and_returning_buyers", "repeat_purchase_interval",
+        "cohort_revenue_to_date",
     ],
+    "ledgerline.plans.shop_facts": ["shop_sales_fact", "shop_user_lifetime_value", "categories_bought_together"],
+    "ledgerline.plans.shop_history": ["order_status_history", "item_status_as_of", "month_end_order_status"],
     "ledgerline.plans.shop_quality": [
         "dedupe_shop_orders", "dedupe_shop_order_items", "validate_shop_order_items", "order_item_count_mismatch",
         "order_current_status", "return_rate_by_category", "order_fulfilment_times",

@@ -147,26 +147,6 @@ def test_store_rfm_drops_unknown_customers_and_copies(spark, table_dir):
     assert got == [(1, 10, 2, D("3.00")), (2, 181, 1, None)]
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, table_dir):
-    import os
-    from ledgerline.sources.sinks import upsert_latest
-    path = os.path.join(table_dir, "status")
-    rows = spark.createDataFrame([(k, k % 3, "a") for k in range(200)], "k long, v long, s string")
-    upsert_latest(spark, rows, path, "k", ["v"], buckets=16)
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_bucket=")}
-
-    before = files()
-    change = spark.createDataFrame([(7, 5, "b"), (8, -1, "old")], "k long, v long, s string")
-    table = upsert_latest(spark, change, path, "k", ["v"], buckets=16)
-    after = files()
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert 1 <= len(changed) <= 2 and len(after) == len(before)
-    got = dict((r.k, (r.v, r.s)) for r in table.collect())
-    assert len(got) == 200 and got[7] == (5, "b") and got[8] == (2, "a")
-
-
 def test_reports_come_sorted(spark):
     from tests.conftest import data_dir
     base = data_dir("sf0.01")

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.sources.buckets import read_buckets
 from ledgerline.sources.schemas import SCHEMAS
 from ledgerline.streaming import jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
@@ -140,7 +141,7 @@ def test_side_tables_of_streams(spark, folder, duck, scratch):
     for d in drops:
         d()
         jobs.hourly_status_changes_stream(spark, updates)
-    late = spark.read.parquet(StreamTables(spark, "hourly_status_changes", updates).table("late"))
+    late = read_buckets(spark, StreamTables(spark, "hourly_status_changes", updates).table("late"))
     want = duck.execute(
         "SELECT count(DISTINCT update_id) FROM shop_order_updates WHERE received_at > updated_at + INTERVAL 48 HOURS"
     ).fetchone()[0]
