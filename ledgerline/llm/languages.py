@@ -33,31 +33,35 @@ LATIN_EXTENDED = 26  # the range from 0x1E00 counts as Latin, the first range
 LONGEST_WORD = 40  # scripts without spaces are scored in stretches of this many characters
 
 
-def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per letter of ``words``: the word's number, the script, and the bucket of the triple that it ends."""
+def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per letter or mark of ``words``: the word's number, the script, the bucket of the triple that it ends, and
+    whether it is a letter."""
     codes = np.frombuffer(" ".join(words).lower().encode("utf-32-le"), np.uint32)
     # ``lower`` may lengthen a word but never makes or removes a space.
     word = np.cumsum(codes == 32)
-    letter = _is_letter(codes)
+    kind = _letter_kind(codes)
+    letter = kind > 0
     padded = np.concatenate([np.array([32, 32], np.uint32), np.where(letter, codes, 32)]).astype(np.uint64)
     triple = padded[:-2] * np.uint64(0x9E3779B1) + padded[1:-1] * np.uint64(0x85EBCA77) + padded[2:] * np.uint64(0xC2B2AE3D)
     triple = (triple ^ (triple >> np.uint64(15))) % np.uint64(TRIPLES)
     script = np.searchsorted(SCRIPT_STARTS, codes, "right") - 1
     script[script == LATIN_EXTENDED] = 0
-    return word[letter], script[letter], triple[letter].astype(np.int64)
+    return word[letter], script[letter], triple[letter].astype(np.int64), kind[letter] == LETTER
 
 
-_LETTERS = np.zeros(0, bool)
+MARK, LETTER = 1, 2
+_KINDS = np.zeros(0, np.uint8)
 
 
-def _is_letter(codes: np.ndarray) -> np.ndarray:
-    """Which of the code points are letters or marks within words."""
-    global _LETTERS
-    if not len(_LETTERS):
+def _letter_kind(codes: np.ndarray) -> np.ndarray:
+    """``LETTER`` or ``MARK`` (an accent of its own, say) for code points within words, else 0."""
+    global _KINDS
+    if not len(_KINDS):
         import unicodedata
 
-        _LETTERS = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)])
-    return _LETTERS[codes]
+        kinds = {"L": LETTER, "M": MARK}
+        _KINDS = np.array([kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)], np.uint8)
+    return _KINDS[codes]
 
 
 def _words(text: str) -> list[str]:
@@ -96,7 +100,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 20_000) -> La
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                _, script, triple = _letters(_words(text))
+                _, script, triple, _ = _letters(_words(text))
                 counts = seen.setdefault(lang, np.zeros(TRIPLES + len(SCRIPT_STARTS), np.int64))
                 np.add.at(counts, triple, 1)
                 np.add.at(counts, TRIPLES + script, 1)
@@ -128,9 +132,9 @@ class LanguageTagger:
         self.scores = np.zeros((0, len(self.model.languages) + 1), np.float32)  # the last column counts letters
 
     def _learn(self, words: list[str]) -> None:
-        word, script, triple = _letters(words)
+        word, script, triple, letter = _letters(words)
         new = np.zeros((len(words), self.scores.shape[1]), np.float32)
-        new[:, -1] = np.bincount(word, minlength=len(words))
+        new[:, -1] = np.bincount(word, letter, minlength=len(words))
         per_letter = self.model.triples[triple] + self.model.scripts[script]
         for k in range(len(self.model.languages)):
             new[:, k] = np.bincount(word, per_letter[:, k], minlength=len(words))
@@ -219,14 +223,20 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return tagged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """``docs``, all columns, without those that have no letters or no language with ``min_share`` of them."""
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs``, all columns, without those in no language: a missing text, or one without letters.
+
+    Texts in several languages stay. A model that has learned no language tells nothing apart,
+    so everything stays.
+    """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _languages_of(shared.value, batch.column(at).to_pylist())
-            yield batch.filter(pa.array([lang != UNKNOWN and share >= min_share for lang, share, _ in found], pa.bool_()))
+            yield batch.filter(pa.array([lang != UNKNOWN for lang, _, _ in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -217,6 +217,10 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id."""
+    """``docs`` with one document of each group of near copies: the one with the smallest id.
+
+    Where several rows have that id, one of them stays. Rows without an id all stay.
+    """
     kept = near_copy_groups(docs, width, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -67,13 +67,19 @@ def _stretches(text: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes, anchors[first].view(np.int64), first, np.diff([*first, len(anchors)])
 
 
+def text_keys(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``text_key``, which with ``doc_id`` names a text even where ids repeat."""
+    return texts.withColumn("text_key", F.xxhash64("text"))
+
+
 def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = None, most_stretches: int = 1000) -> DataFrame:
     """Windows of ``texts`` (``doc_id``, ``text``) that also start in a document with a smaller id.
 
-    Returns ``doc_id`` and ``ranges``: (first window, how many), windows numbered by their first word.
+    Returns ``doc_id``, ``text_key`` (from :func:`text_keys`) and ``ranges``: (first window, how many), windows
+    numbered by their first word. Different texts with one id are told apart by their key; neither is the earlier.
     An anchor with more than ``most_stretches`` different stretches is not indexed as a whole.
     """
-    spark = texts.sparkSession
+    spark, texts = texts.sparkSession, text_keys(texts)
     shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     half = window // 2
 
@@ -85,29 +91,31 @@ def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = No
                 ids.append(np.full(len(found[-1]), doc_id))
         return {"doc_id": np.concatenate(ids), "anchor": np.concatenate(found)}
 
-    named = stored(map_columns(texts, anchors, "doc_id long, anchor long"))
+    named = stored(map_columns(texts.select("doc_id", "text"), anchors, "doc_id long, anchor long"))
     shared = named.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = named.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
     def cut(columns: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"anchor": [], "stretch": [], "doc_id": [], "first": [], "symbols": []}
-        for doc_id, text, shared_anchors in zip(columns["doc_id"], columns["text"], columns["anchors"]):
-            hashes, anchor, first, count = _stretches(text, window)
+        out: dict[str, list] = {"anchor": [], "stretch": [], "doc_id": [], "text_key": [], "first": [], "symbols": []}
+        for doc_id, text_key, text, shared_anchors in zip(*(columns[c] for c in ("doc_id", "text_key", "text", "anchors"))):
+            if not (stretches := _stretches(text, window)):
+                continue  # a short text beside a long one with the same id
+            hashes, anchor, first, count = stretches
             symbols = _run_hashes(hashes, half) | np.uint64(1)  # never 0, which parts stretches
             for k in np.flatnonzero(np.isin(anchor, shared_anchors)):
                 part = symbols[first[k]:first[k] + count[k] + window - half].tobytes()
                 out["anchor"].append(anchor[k])
                 out["stretch"].append(xxhash.xxh3_64_intdigest(part) - (1 << 63))
                 out["doc_id"].append(doc_id)
+                out["text_key"].append(text_key)
                 out["first"].append(first[k])
                 out["symbols"].append(part)
         return out
 
     pieces = stored(map_columns(texts.join(wanted, "doc_id"), cut,
-                                 "anchor long, stretch long, doc_id long, first int, symbols binary"))
+                                 "anchor long, stretch long, doc_id long, text_key long, first int, symbols binary"))
     crowded = stored(pieces.select("anchor", "stretch").distinct().groupBy("anchor").count()
                      .where(F.col("count") > most_stretches).select("anchor"))
-    crowded = F.broadcast(crowded)  # few: each stands for more than most_stretches stretches
 
     def different(how: str) -> DataFrame:
         return pieces.join(crowded, "anchor", how).groupBy("anchor", "stretch").agg(
@@ -136,10 +144,10 @@ def repeated_windows(texts: DataFrame, window: int = 50, shards: int | None = No
     indexed = different("left_anti").drop("last").withColumn("shard", F.pmod("anchor", F.lit(shards)))
     known = indexed.groupBy("shard").applyInArrow(look_up, "stretch long, sources array<struct<at: int, n: int, doc_id: long>>")
     known = known.unionByName(_compared_windows(different("left_semi"), window - half))
-    hits = pieces.select("doc_id", "first", "stretch").join(known, "stretch").select("doc_id", F.transform(
+    hits = pieces.select("doc_id", "text_key", "first", "stretch").join(known, "stretch").select("doc_id", "text_key", F.transform(
         F.filter("sources", lambda s: s["doc_id"] < F.col("doc_id")),
         lambda s: F.struct((F.col("first") + s["at"]).alias("first"), s["n"].alias("n"))).alias("ranges"))
-    return hits.where(F.size("ranges") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    return hits.where(F.size("ranges") > 0).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
 def _compared_windows(stretches: DataFrame, step: int) -> DataFrame:
@@ -181,7 +189,7 @@ def _kept(text: str, ranges: list[dict] | None, window: int) -> tuple[list[bytes
 def document_passages(spark: SparkSession, base: str, window: int = 50) -> DataFrame:
     """Per document under ``base``: its words, how many go as repeated passages, and a digest of the rest.
 
-    Windows are judged on the texts as they are. A missing text has no words.
+    Windows are judged on the texts as they are. A missing text has no words; rows without an id are left out.
     """
     texts = texts_by_id(read_documents(spark, base))
 
@@ -195,7 +203,7 @@ def document_passages(spark: SparkSession, base: str, window: int = 50) -> DataF
             out["kept_sha256"].append(hashlib.sha256(b" ".join(rest)).hexdigest())
         return out
 
-    return map_columns(texts.join(repeated_windows(texts, window), "doc_id", "left"), digest,
+    return map_columns(text_keys(texts).join(repeated_windows(texts, window), ["doc_id", "text_key"], "left"), digest,
                        "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -203,18 +211,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs``, all columns, with ``text`` cut down to the words outside repeated passages.
 
     Text without a repeated passage stays as it is, white space included; elsewhere the white
-    space before a removed word goes with it.
+    space before a removed word goes with it. Rows without an id stay as they are.
     """
-    names, texts = docs.columns, texts_by_id(docs)
-    ranges = repeated_windows(texts, window).select(F.col("doc_id").alias("_id"), F.col("ranges").alias("_ranges"))
-    joined = docs.join(ranges, docs["doc_id"] == F.col("_id"), "left").drop("_id")
+    names, whole = docs.columns, F.struct(*[docs[name] for name in docs.columns]).alias("row")
+    # Within a struct, no column of the documents can clash with those of the ranges.
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), whole)
+    joined = (keyed.join(repeated_windows(texts_by_id(docs), window), ["doc_id", "text_key"], "left")
+              .select("row", "ranges"))
     at = names.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_without(text, r, window) if r else text
-                     for text, r in zip(batch.column(at).to_pylist(), batch.column("_ranges").to_pylist())]
-            columns = [pa.array(texts, c.type) if k == at else c for k, c in enumerate(batch.columns[:len(names)])]
+            columns = batch.column(0).flatten()
+            texts = [_without(text, r, window) if r else text for text, r in zip(columns[at].to_pylist(), batch.column(1).to_pylist())]
+            columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return joined.mapInArrow(clean, docs.schema)
