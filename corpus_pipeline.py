@@ -19,12 +19,12 @@ from ledgerline.llm.secrets import mask_secrets, sample_tokens, train_random_mod
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, or without a language that has half of them."""
+    """Drops documents without letters; everything stays if no document has a language to learn from."""
     return keep_known_languages(docs, train_language_model(docs.where(~held_out())))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies, and those without an id."""
     return drop_near_copies(docs)
 
 
