@@ -89,27 +89,33 @@ GROUP BY 1
 
 # ---------------------------------------------------------------- order value
 
-def _items_with_orders(spark: SparkSession, base: str, end: str | None, start: str | None = None) -> DataFrame:
+def _orders_with_items(spark: SparkSession, base: str, end: str | None, start: str | None) -> DataFrame:
+    """Orders created in ``[start, end)`` that have items, one row each, with the total ``price`` and number of
+    ``priced`` items. Items move once, by order, for dropping copies, adding up and joining."""
     orders = read_table(spark, base, "shop_orders").select("order_id", "user_id", "created_at", "num_of_item")
     if start:
         orders = orders.where(F.col("created_at") >= wall_clock(start))
     if end:
         orders = orders.where(F.col("created_at") < wall_clock(end))
-    items = read_table(spark, base, "shop_order_items").select("id", "order_id", "sale_price")
-    return drop_copies(items, "id").join(drop_copies(orders, "order_id"), "order_id")
+    items = read_table(spark, base, "shop_order_items").select("order_id", "id", "sale_price").repartition("order_id")
+    totals = drop_copies(items, "order_id", "id").groupBy("order_id").agg(
+        F.sum("sale_price").alias("price"), F.count("sale_price").alias("priced"))
+    return drop_copies(orders, "order_id").join(totals, "order_id")
 
 
 def monthly_order_value(spark: SparkSession, base: str, end: str = "2022-05-01", start: str | None = None) -> DataFrame:
     """Per month of order creation from ``start`` and before ``end``: distinct buyers and the mean over
     item rows of ``sale_price * num_of_item`` (the order's stated item count), half-up to cents."""
-    joined = _items_with_orders(spark, base, end, start)
-    value = F.col("sale_price") * F.col("num_of_item")
+    value = F.sum(F.col("price") * F.col("num_of_item")).cast("decimal(22,2)")
+    # Items of orders without a stated count have no value to average.
+    valued = F.sum(F.when(F.col("num_of_item").isNotNull(), F.col("priced")))
     return (
-        joined.groupBy(month_start(F.col("created_at")).alias("m"))
+        _orders_with_items(spark, base, end, start)
+        .groupBy(month_start(F.col("created_at")).alias("m"))
         .agg(
             F.count_distinct("user_id").alias("distinct_users"),
             # Divided once and rounded once; ``avg`` would round on its own before.
-            money(F.try_divide(F.sum(value).cast("decimal(22,2)"), as_count_decimal(F.count(value)))).alias("average_order_value"),
+            money(F.try_divide(value, as_count_decimal(valued))).alias("average_order_value"),
         )
         .select(month_text(F.col("m")).alias("month_year"), "distinct_users", "average_order_value")
         .orderBy("month_year")
@@ -119,10 +125,10 @@ def monthly_order_value(spark: SparkSession, base: str, end: str = "2022-05-01",
 def monthly_order_value_per_order(spark: SparkSession, base: str, end: str = "2022-05-01", start: str | None = None) -> DataFrame:
     """Per month of order creation from ``start`` and before ``end``: distinct buyers and total item price over
     the number of distinct orders, half-up to cents."""
-    joined = _items_with_orders(spark, base, end, start)
-    value = F.try_divide(F.sum("sale_price"), as_count_decimal(F.count_distinct("order_id")))
+    value = F.try_divide(F.sum("price"), as_count_decimal(F.count(F.lit(1))))
     return (
-        joined.groupBy(month_start(F.col("created_at")).alias("m"))
+        _orders_with_items(spark, base, end, start)
+        .groupBy(month_start(F.col("created_at")).alias("m"))
         .agg(F.count_distinct("user_id").alias("distinct_users"), money(value).alias("average_order_value"))
         .select(month_text(F.col("m")).alias("month_year"), "distinct_users", "average_order_value")
         .orderBy("month_year")

@@ -6,13 +6,13 @@ rounds the sums half-up to cents and ranks the rounded values, NULL revenue last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import money
 from ledgerline.functions.text import WHITE_SPACE, trim_white_space
 from ledgerline.operators.dedupe import drop_copies
-from ledgerline.operators.ranking import dense_rank_within, global_dense_rank
+from ledgerline.operators.ranking import dense_rank_within, ordered
 from ledgerline.plans.store_cleaning import clean_store_sales_rows
 from ledgerline.plans.store_sql import CLEAN_CTE
 from ledgerline.sources.tables import read_table
@@ -56,15 +56,10 @@ def best_month_per_year(spark: SparkSession, base: str) -> DataFrame:
 def rank_lines_in_month(clean: DataFrame, month: int = 11, top: int | None = None) -> DataFrame:
     """Product lines ranked by revenue in calendar month ``month``, all years pooled.
 
-    One row per product line, ranked over the whole table with a range-partitioned sort
-    of the distinct revenues rather than a single-partition window.
+    The ranking sees one row per product line, so a single task does it.
     """
     per_line = revenue_by(clean.where(F.col("month_id") == month), ["productline"])
-    if top == 1:
-        best = per_line.agg(F.max("revenue")).scalar()
-        winners = per_line.where(F.col("revenue").eqNullSafe(best))
-        return winners.select(F.lit(month).alias("month_id"), "productline", "revenue", F.lit(1).alias("r"))
-    ranked = global_dense_rank(per_line, "revenue", ascending=False, name="r")
+    ranked = per_line.withColumn("r", F.dense_rank().over(Window.orderBy(ordered("revenue", ascending=False))))
     if top:
         ranked = ranked.where(F.col("r") <= top)
     return ranked.select(F.lit(month).alias("month_id"), "productline", "revenue", "r")
@@ -168,3 +163,46 @@ SELECT c.country, CAST(year(l.order_date) AS INTEGER) AS year,
 FROM l JOIN store_customer c ON l.customer_id = c.customer_id
 GROUP BY 1, 2
 """
+
+
+def revenue_all_levels(clean: DataFrame, dims: list[str]) -> DataFrame:
+    """Revenue for every combination of ``dims``, with every subtotal and the grand total.
+
+    ``level`` names the columns a row is about, joined by commas ('total' for none), which tells a
+    real NULL from a subtotal. Lines are added up once at the finest level; the others add those sums.
+    """
+    finest = clean.groupBy(*dims).agg(F.sum(F.col("sales").cast("decimal(28,10)")).alias("_sum"))
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
+    levels = finest.cube(*dims).agg(level.alias("level"), money(F.sum("_sum")).alias("revenue"))
+    return levels.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *dims, "revenue")
+
+
+def store_revenue_all_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Store revenue by product line, year and deal size at all eight levels."""
+    return revenue_all_levels(clean_store_sales_rows(spark, base), ["productline", "year_id", "dealsize"])
+
+
+def _level_sql(dims: tuple[str, ...]) -> str:
+    columns = ", ".join(d if d in dims else f"NULL AS {d}" for d in ("productline", "year_id", "dealsize"))
+    having = "" if dims else "HAVING count(*) > 0"
+    return f"SELECT '{','.join(dims) or 'total'}' AS level, {columns}, {_REV} AS revenue FROM clean GROUP BY {', '.join(dims) or '()'} {having}"
+
+
+STORE_REVENUE_ALL_LEVELS_SQL = f"WITH {CLEAN_CTE}\n" + "\nUNION ALL ".join(map(_level_sql, (
+    ("productline", "year_id", "dealsize"), ("productline", "year_id"), ("productline", "dealsize"), ("year_id", "dealsize"),
+    ("productline",), ("year_id",), ("dealsize",), ())))
+
+
+def store_deal_size_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per year, the revenue of each deal size and its share of the year's; lines without a year are left out."""
+    dated = clean_store_sales_rows(spark, base).where(F.col("year_id").isNotNull())
+    mix = revenue_by(dated, ["year_id", "dealsize"])
+    year = F.sum("revenue").over(Window.partitionBy("year_id")).cast("double")
+    return mix.withColumn("share", F.try_divide(F.col("revenue").cast("double"), year))
+
+
+STORE_DEAL_SIZE_MIX_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (SELECT year_id, dealsize, {_REV} AS revenue FROM clean WHERE year_id IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY year_id) AS DOUBLE), 0) AS share FROM g
+"""

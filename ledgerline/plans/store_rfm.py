@@ -7,10 +7,11 @@ customers; the three tile digits form a code that a lookup maps to a segment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import MONEY
+from ledgerline.functions.text import WHITE_SPACE, trim_white_space
 from ledgerline.operators.dedupe import drop_copies
 from ledgerline.operators.rfm import rfm_metrics as metrics_of
 from ledgerline.operators.rfm import rfm_scores as scores_of
@@ -208,3 +209,56 @@ mt AS (SELECT user_id, CAST(DATE '2022-09-01' - max(CAST(created_at AS DATE)) AS
 seg AS (SELECT cd.user_id, cd.rfm_score, s.segment FROM cd JOIN segment_score s ON cd.rfm_score = s.scores)
 SELECT * FROM seg
 """
+
+
+def store_customer_lifetime_value(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per customer of the master: spend to date, RFM segment, and the mean spend of the segment's customers.
+
+    Customers without lines have spent 0.00 and have no segment.
+    """
+    scores = scores_of(rfm_metrics(spark, base, as_of))
+    spent = scores.select("customer_id", "m")
+    segments = segments_of(scores, read_table(spark, base, "segment_score")).select("customer_id", "segment", "m")
+    expected = segments.groupBy("segment").agg(F.avg("m").cast("double").alias("expected_spend"))
+    return (
+        read_table(spark, base, "store_customer").select("customer_id")
+        .join(spent, "customer_id", "left")
+        .join(segments.drop("m"), "customer_id", "left")
+        .join(expected, "segment", "left")
+        .select("customer_id", "segment", F.coalesce("m", F.lit(0)).cast(MONEY).alias("spend_to_date"), "expected_spend")
+    )
+
+
+STORE_CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}), m AS ({RFM_METRICS_SQL}),
+e AS (SELECT s.segment, avg(CAST(m.m AS DOUBLE)) AS expected_spend FROM s JOIN m ON s.customer_id = m.customer_id GROUP BY 1)
+SELECT c.customer_id, s.segment, CAST(coalesce(m.m, 0) AS DECIMAL(18,2)) AS spend_to_date, e.expected_spend
+FROM store_customer c LEFT JOIN m ON c.customer_id = m.customer_id LEFT JOIN s ON c.customer_id = s.customer_id
+LEFT JOIN e ON s.segment = e.segment
+"""
+
+
+def segment_revenue_by_product_line(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """What each RFM segment buys: customers, revenue and share of the segment's revenue per product line.
+
+    Product lines come from the file delivered apart from the order lines, without surrounding
+    white space; order lines missing there have none. Lines are added up per customer and
+    product line before they meet the segments.
+    """
+    products = drop_copies(read_table(spark, base, "store_line_products").select("line_id", "productline"), "line_id")
+    bought = (store_lines(spark, base).join(products, "line_id", "left")
+              .groupBy("customer_id", trim_white_space(F.col("productline")).alias("productline")).agg(F.sum("sales").alias("sales")))
+    revenue = bought.join(rfm_segments(spark, base, as_of), "customer_id").groupBy("segment", "productline").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").cast(MONEY).alias("revenue"))
+    whole = F.sum("revenue").over(Window.partitionBy("segment")).cast("double")
+    return revenue.withColumn("share", F.try_divide(F.col("revenue").cast("double"), whole))
+
+
+SEGMENT_REVENUE_BY_PRODUCT_LINE_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}),
+l AS (SELECT DISTINCT * FROM store_order_lines),
+p AS (SELECT DISTINCT line_id, trim(productline, '{WHITE_SPACE}') AS productline FROM store_line_products),
+g AS (SELECT s.segment, p.productline, count(DISTINCT l.customer_id) AS customers, CAST(sum(l.sales) AS DECIMAL(18,2)) AS revenue
+      FROM l JOIN s ON l.customer_id = s.customer_id LEFT JOIN p ON l.line_id = p.line_id GROUP BY 1, 2)
+SELECT *, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY segment) AS DOUBLE), 0) AS share FROM g
+"""

@@ -52,6 +52,7 @@ STORE_CUSTOMER = _struct(
 STORE_ORDER_LINES = _struct(
     ("line_id", _L), ("order_id", _L), ("customer_id", _L), ("order_date", _D), ("sales", MONEY),
 )
+STORE_LINE_PRODUCTS = _struct(("line_id", _L), ("productcode", _S), ("productline", _S))
 SEGMENT_SCORE = _struct(("scores", _S), ("segment", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -63,5 +64,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_sales_raw": STORE_SALES_RAW,
     "store_customer": STORE_CUSTOMER,
     "store_order_lines": STORE_ORDER_LINES,
+    "store_line_products": STORE_LINE_PRODUCTS,
     "segment_score": SEGMENT_SCORE,
 }

@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "shop_users", "shop_products", "shop_orders", "shop_order_items", "shop_order_updates",
-    "store_sales_raw", "store_customer", "store_order_lines", "segment_score",
+    "store_sales_raw", "store_customer", "store_order_lines", "store_line_products",
+    "segment_score",
 )
 
 

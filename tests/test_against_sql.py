@@ -38,11 +38,12 @@ JOBS = {
     "ledgerline.plans.store_reports": [
         "revenue_by_line_year_dealsize", "revenue_by_country_quarter", "monthly_revenue_rank_per_year",
         "best_month_per_year", "product_line_rank_november", "best_product_line_november",
-        "best_product_line_uk_per_year", "revenue_by_customer_country",
+        "best_product_line_uk_per_year", "revenue_by_customer_country", "store_revenue_all_levels", "store_deal_size_mix",
     ],
     "ledgerline.plans.store_rfm": [
         "rfm_metrics", "rfm_scores", "rfm_scores_high_is_best", "rfm_segments", "rfm_champions",
         "rfm_champions_high_is_best", "rfm_segment_summary", "rfm_segment_migration", "shop_rfm_segments",
+        "store_customer_lifetime_value", "segment_revenue_by_product_line",
     ],
 }
 
