@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,15 +42,15 @@ def source_term_counts(docs: DataFrame, min_docs: int = 3, slice_bytes: float =
     def split(columns: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {"part": [], "source": [], "terms": []}
         for text, lang, source in zip(columns["text"], columns["lang"], columns["source"]):
-            terms = text.encode().translate(TERM_BYTES).split()
+            terms = text.encode().translate(TERM_BYTES).strip()
             for k in range(slices):
-                own = terms if slices == 1 else [term for term in terms if crc32(term) % slices == k]
+                own = terms if slices == 1 else b" ".join([term for term in terms.split() if crc32(term) % slices == k])
                 if own:
                     out["part"].append(languages.index(lang) * slices + k)
                     out["source"].append(source)
                     out["terms"].append(own)
-        # Arrow takes the bytes as text without a copy in between.
-        out["terms"] = pa.array(out["terms"], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+        # Split by Arrow, which keeps the terms of a batch in one piece of memory.
+        out["terms"] = pc.ascii_split_whitespace(pa.array(out["terms"], pa.binary()).cast(pa.string()))
         return out
 
     words = map_columns(docs.select("text", "lang", "source"), split, "part int, source string, terms array<string>")
