@@ -51,18 +51,13 @@ def approx_cohort_user_counts(spark: SparkSession, base: str, periods: int = 4)
         month_text(F.col("cohort")).alias("cohort_date"), "index", "est_cnt")
 
 
-def approx_top_products(spark: SparkSession, base: str, k: int = 20, size: int = 12, margin: float = 0.1) -> DataFrame:
-    """The ``k`` products with the most items (copies of an item counted once).
+def approx_top_products(spark: SparkSession, base: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` products with the most items (copies of an item counted once), in one pass over the items.
 
-    A first pass sketches the items of every product. Products whose estimate is within
-    ``margin`` of the ``k``-th largest, six standard errors at sketch size 12, can still be
-    among the first ``k``; only their items are then counted exactly. Ties at the cut go to
-    the smaller product id.
+    A frequent-items sketch tracks up to ``tracked`` products. With no more products than
+    that the counts are exact; otherwise they are off by less than a ten-thousandth of all
+    items. Of products with equal counts at the cut, any may be returned.
     """
-    items = read_table(spark, base, "shop_order_items").where(F.col("product_id").isNotNull()).select("product_id", "id")
-    estimates = items.groupBy("product_id").agg(_distinct("id", size).alias("n"))
-    largest = [r["n"] for r in estimates.select("n").orderBy(F.desc("n")).limit(k).collect()]
-    floor = largest[-1] * (1 - margin) if len(largest) == k else 0
-    counts = (items.join(estimates.where(F.col("n") >= floor).select("product_id"), "product_id", "left_semi")
-              .groupBy("product_id").agg(F.count_distinct("id").cast("double").alias("est_items")))
-    return counts.orderBy(F.col("est_items").desc(), F.col("product_id").asc()).limit(k)
+    items = read_table(spark, base, "shop_order_items").where(F.col("product_id").isNotNull()).select("id", "product_id").distinct()
+    top = items.agg(F.call_function("approx_top_k", "product_id", F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("product_id"), F.col("count").cast("double").alias("est_items"))
