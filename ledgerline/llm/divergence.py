@@ -14,7 +14,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,19 +41,19 @@ def source_term_counts(docs: DataFrame, min_docs: int = 3, slice_bytes: float =
     def split(columns: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {"part": [], "source": [], "terms": []}
         for text, lang, source in zip(columns["text"], columns["lang"], columns["source"]):
-            terms = text.encode().translate(TERM_BYTES).strip()
+            terms = b" ".join(text.encode().translate(TERM_BYTES).split())
             for k in range(slices):
                 own = terms if slices == 1 else b" ".join([term for term in terms.split() if crc32(term) % slices == k])
                 if own:
                     out["part"].append(languages.index(lang) * slices + k)
                     out["source"].append(source)
                     out["terms"].append(own)
-        # Split by Arrow, which keeps the terms of a batch in one piece of memory.
-        out["terms"] = pc.ascii_split_whitespace(pa.array(out["terms"], pa.binary()).cast(pa.string()))
+        out["terms"] = pa.array(out["terms"], pa.binary()).cast(pa.string())
         return out
 
-    words = map_columns(docs.select("text", "lang", "source"), split, "part int, source string, terms array<string>")
-    words = stored(words, partition_by="part")
+    words = map_columns(docs.select("text", "lang", "source"), split, "part int, source string, terms string")
+    # Stored as one text per document, which is quicker to write and read than a list.
+    words = stored(words, partition_by="part").withColumn("terms", F.split("terms", " "))
     counts = [_vector_sums(words.where(F.col("part") == part).drop("part"), min_docs).withColumn("lang", F.lit(languages[part // slices]))
               for part in range(len(languages) * slices)]
     return stored(*counts) if counts else docs.select("lang", "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n"))
