@@ -3,12 +3,15 @@
 Vectors are stored in lists around centroids that a balanced clustering of a bounded sample
 gives. A vector near the border of several lists is stored in each of them. To find the lists
 for a vector, a best-first search walks a graph that links every centroid to its closest
-ones. How many lists a query reads is measured: some queries are compared with all vectors,
-and lists are added until they hold enough of the neighbours found so.
+ones. Of these lists a query reads those not much farther away than the nearest one, so a query
+amid one list reads few and one between many reads more. How much farther is measured: some
+queries are compared with all vectors, and the limit is set so that enough of the neighbours
+found so are in the lists read.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +52,11 @@ def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndar
     return np.array(done)
 
 
+def _times_nearest(far: np.ndarray) -> np.ndarray:
+    """Each row of distances by its first, which is the smallest."""
+    return (far + 1e-12) / (far[:, :1] + 1e-12)
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Centroids, and for each the numbers of the ones closest to it."""
@@ -66,7 +74,7 @@ class CentroidGraph:
         """The ``width`` nearest centroids found for each of ``points``, nearest first, and their distances.
 
         All points advance together: each looks at the links of its best centroid that it
-        has not looked at yet, until the best ``width`` have all been looked at.
+        has not looked at yet, until half as many again as wanted have all been looked at.
         """
         k = len(self.centroids)
         width = min(width, k)
@@ -74,18 +82,19 @@ class CentroidGraph:
             near = points @ self.centroids.T
             found = np.argsort(-near, axis=1, kind="stable")[:, :width]
             return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, found, axis=1)))
-        first = np.unique(np.linspace(0, k - 1, min(k, max(starts, width))).astype(int))
+        kept = min(k, width + max(8, width // 2))
+        first = np.unique(np.linspace(0, k - 1, min(k, max(starts, kept))).astype(int))
         rows = np.arange(len(points))[:, None]
         found = np.broadcast_to(first, (len(points), len(first)))
         near = points @ self.centroids[first].T
         seen = np.zeros(found.shape, bool)
         while True:
-            order = np.argsort(-near, axis=1, kind="stable")[:, :width]
+            order = np.argsort(-near, axis=1, kind="stable")[:, :kept]
             found, near, seen = found[rows, order], near[rows, order], seen[rows, order]
             open_ = np.where(seen, -np.inf, near)
             best = open_.argmax(axis=1)
             if seen.all():
-                return found, np.sqrt(np.maximum(0, 2 - 2 * near))
+                return found[:, :width], np.sqrt(np.maximum(0, 2 - 2 * near[:, :width]))
             new = self.links[found[rows[:, 0], best]]
             seen[rows[:, 0], best] = True
             closeness = np.einsum("pd,pnd->pn", points, self.centroids[new])
@@ -93,12 +102,11 @@ class CentroidGraph:
             found, near = np.concatenate([found, new], axis=1), np.concatenate([near, closeness], axis=1)
             seen = np.concatenate([seen, closeness == -np.inf], axis=1)
 
-    def lists(self, points: np.ndarray, width: int, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def lists(self, points: np.ndarray, width: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Centroids near each of ``points``, and which of them are its lists: the nearest ``width``,
         without those more than ``ratio`` times as far as the nearest."""
         found, far = self.nearest(points, max(width, 8))
-        near = np.arange(found.shape[1]) < width
-        return found, np.broadcast_to(near, found.shape) if ratio is None else near & (far <= ratio * far[:, :1] + 1e-12)
+        return found, (np.arange(found.shape[1]) < width) & (_times_nearest(far) <= ratio)
 
 
 def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -138,23 +146,37 @@ def _closest(rows: DataFrame, points: np.ndarray, k: int) -> np.ndarray:
     return np.stack(found["embedding"]).reshape(len(points), -1, points.shape[1])
 
 
-def lists_for_recall(
+def reach_for_recall(
     graph: CentroidGraph, points: np.ndarray, closest: np.ndarray, recall: float, searched: int, copies: int, copy_ratio: float,
-) -> int:
-    """How many lists, ``searched`` or more, queries must read to find the share ``recall`` of their neighbours.
+) -> tuple[int, float]:
+    """Which lists queries must read to find the share ``recall`` of their neighbours: at most how many, and
+    how many times as far away as the nearest list.
 
     ``closest`` has the true neighbours of each of ``points``. The share found must be above
     ``recall`` by two standard errors, so that it holds for other queries too.
     """
     stored, chosen = graph.lists(closest.reshape(-1, closest.shape[2]), copies, copy_ratio)
     stored = np.where(chosen, stored, -1).reshape(*closest.shape[:2], -1)
+
+    def enough(found: np.ndarray) -> bool:
+        shares = found.mean(axis=1)
+        return shares.mean() - 2 * shares.std() / np.sqrt(len(shares)) >= recall
+
     while searched < len(graph.centroids):
         read = graph.nearest(points, searched)[0]
-        found = np.array([np.isin(lists, own).any(axis=1).mean() for lists, own in zip(stored, read)])
-        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
-            return searched
+        if enough(np.stack([np.isin(lists, own).any(axis=1) for lists, own in zip(stored, read)])):
+            break
         searched += -(-searched // 4)
-    return len(graph.centroids)
+    # With a limit on the distance, some queries may read more lists than all would need without it.
+    searched = min(2 * searched, len(graph.centroids))
+    read, far = graph.nearest(points, searched)
+    ratios = _times_nearest(far)
+    # The limit from which on each neighbour is found.
+    needed = np.stack([np.where((lists[:, :, None] == own).any(axis=1), ratio, np.inf).min(axis=1)
+                       for lists, own, ratio in zip(stored, read, ratios)])
+    limits = np.unique(needed[np.isfinite(needed)])
+    least = bisect_left(limits, True, key=lambda limit: enough(needed <= limit))
+    return searched, float(limits[least]) if least < len(limits) else np.inf
 
 
 def nearest_neighbours(
@@ -168,9 +190,9 @@ def nearest_neighbours(
     not :func:`usable`, or not of the usual length, take no part.
 
     A list holds about ``list_size`` vectors and a vector is in up to ``copies`` lists, those at
-    most ``copy_ratio`` times as far as the nearest. A query reads the ``searched`` nearest lists, or
-    as many more as about ``trials`` queries, compared with all vectors, need to find the share
-    ``recall`` of their neighbours. The centroids are fitted on at most about ``sample_size`` vectors; all are
+    most ``copy_ratio`` times as far as the nearest. Up to ``searched`` lists, a query reads them all.
+    Among more, it reads those within a limit of distance that about ``trials`` queries, compared with
+    all vectors, need to find the share ``recall`` of their neighbours. The centroids are fitted on at most about ``sample_size`` vectors; all are
     indexed. Equal vectors are one entry with its smallest ids, which is all a result can
     show of them, and a list that is still too long is searched in parts.
     """
@@ -195,14 +217,15 @@ def nearest_neighbours(
         CentroidGraph(np.zeros((1, sizes["size"])), np.zeros((1, 1), int))
     shared = spark.sparkContext.broadcast(graph)
 
+    reach = searched, np.inf
     if len(graph.centroids) > searched:
         trial = questions.orderBy(F.xxhash64("key")).limit(trials).select("embedding").toPandas()["embedding"]
         if len(trial):
             points = _unit(np.stack(trial))
             closest = _closest(entries, points, k + 1)[:, 1:]  # the first is the vector itself
-            searched = lists_for_recall(graph, points, closest, recall, searched, copies, copy_ratio)
+            reach = reach_for_recall(graph, points, closest, recall, searched, copies, copy_ratio)
 
-    def assign(width: int, ratio: float | None = None):
+    def assign(width: int, ratio: float):
         rows = min(2000, 1 + 50_000 // width)  # bounds what one batch becomes
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -221,7 +244,7 @@ def nearest_neighbours(
     parts = F.broadcast(parts)  # one row per list, and lists are bounded by the sample
     postings = postings.join(parts, "list").select(
         "list", F.pmod(F.xxhash64("embedding"), "parts").cast("int").alias("part"), "embedding", "ids")
-    wanted = questions.mapInArrow(assign(searched), f"list int, embedding {kind}, key long")
+    wanted = questions.mapInArrow(assign(*reach), f"list int, embedding {kind}, key long")
     wanted = wanted.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "embedding", "key")
 
     def compare(questions: pa.Table, stored: pa.Table) -> pa.Table:

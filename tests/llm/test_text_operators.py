@@ -281,6 +281,29 @@ def test_neighbours_among_many_lists(spark):
     assert len(found) == 1500 and len(found & best) >= 0.9 * 1500
 
 
+def test_centroid_graph_and_distance_limit():
+    # Vectors in groups of very different spread, so that some queries need far more lists than others.
+    rng = np.random.default_rng(8)
+    spread = np.repeat(rng.uniform(0.05, 1.5, 100), 120)[:, None]
+    vectors = neighbours._unit(np.repeat(rng.normal(size=(100, 24)), 120, axis=0) + spread * rng.normal(size=(12000, 24)))
+    graph = neighbours.CentroidGraph.build(neighbours.balanced_centroids(vectors, 1200))
+    assert len(graph.centroids) >= 1000
+    points = vectors[::40]
+    walked = graph.nearest(points, 32)[0]  # 32 lists of 16 links each cannot cover all centroids
+    nearest = np.argsort(-(points @ graph.centroids.T), axis=1)[:, :32]
+    assert np.mean([len(set(a) & set(b)) / 32 for a, b in zip(walked, nearest)]) >= 0.9
+
+    scores = points @ vectors.T
+    scores[np.arange(300), np.arange(0, 12000, 40)] = -2
+    best = np.argsort(-scores, axis=1)[:, :5]
+    width, ratio = neighbours.reach_for_recall(graph, points[::2], vectors[best[::2]], 0.9, 20, 4, 1.1)
+    lists, stored = graph.lists(vectors, 4, 1.1)
+    read, chosen = graph.lists(points[1::2], width, ratio)
+    found = [len(set(own[near]) & set(lists[v][stored[v]])) > 0 for own, near, row in zip(read, chosen, best[1::2]) for v in row]
+    assert np.mean(found) >= 0.88
+    assert chosen.sum(axis=1).min() < chosen.sum(axis=1).max() / 2  # the limit, not a number, decides
+
+
 def test_pipeline_keeps_columns_and_documents(spark, base, texts):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
