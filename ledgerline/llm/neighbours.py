@@ -181,7 +181,7 @@ def reach_for_recall(
 
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 5, list_size: int = 500, sample_size: int = 50_000,
-    copies: int = 4, copy_ratio: float = 1.1, searched: int = 40, recall: float = 0.9, trials: int = 250,
+    copies: int = 4, copy_ratio: float = 1.1, searched: int = 40, recall: float = 0.95, trials: int = 250,
 ) -> DataFrame:
     """The ``k`` nearest other rows, by cosine, of the rows of ``vectors`` for which ``queries`` holds.
 
