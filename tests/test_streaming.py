@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.buckets import read_buckets
 from ledgerline.sources.schemas import SCHEMAS
-from ledgerline.streaming import jobs
+from ledgerline.streaming import exports, jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 
@@ -153,3 +153,11 @@ def test_side_tables_of_streams(spark, folder, duck, scratch):
     quarantine = spark.read.parquet(StreamTables(spark, "clean_store_sales", raw).table("quarantine"))
     total = duck.execute("SELECT count(*) FROM store_sales_raw").fetchone()[0]
     assert clean.count() + quarantine.count() == total and quarantine.where(F.size("failed_columns") == 0).count() == 0
+
+
+def test_tables_are_streamed_from_their_own_files(spark, folder, duck, scratch):
+    base = tempfile.mkdtemp(prefix="exports-", dir=scratch)
+    updates = spark.read.parquet(f"{folder}/shop_order_updates.parquet")
+    updates.repartition(3).write.parquet(f"{base}/shop_order_updates.parquet")
+    for files in (1, 1000):  # the second run finds nothing new
+        assert_same_rows(exports.order_status_stream(spark, base, files), duck, jobs.ORDER_STATUS_STREAM_SQL)
