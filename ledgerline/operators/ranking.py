@@ -4,7 +4,7 @@
 before the shuffle when the rank is filtered against a literal). Whole-table positions and
 tiles use a range-partitioned sort: each range partition numbers its rows locally, the
 per-partition totals (one row per partition) become offsets, and offset plus local
-number is the global position.
+number is the global position. Tiles need only the position of the last row of each tile.
 """
 
 from __future__ import annotations
@@ -70,17 +70,10 @@ def with_global_position(
     )
 
 
-def tile_of(position: Column, n: Column, tiles: int) -> Column:
-    """``ntile`` from a 1-based position among ``n`` rows: the first ``n mod tiles`` tiles hold
-    one row more than the others; fewer rows than tiles give tiles 1..n."""
-    q = F.floor(n / tiles).cast("long")
-    r = (n % tiles).cast("long")
-    big = r * (q + 1)
-    return (
-        F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1)
-        .otherwise(r + F.floor((position - big - 1) / q) + 1)
-        .cast("int")
-    )
+def tile_ends(n: int, tiles: int) -> list[int]:
+    """The 1-based position of the last row of each tile among ``n`` rows, as ``ntile`` cuts them: the first
+    ``n mod tiles`` tiles hold one row more. With fewer rows than tiles the last tiles are empty."""
+    return [tile * (n // tiles) + min(tile, n % tiles) for tile in range(1, tiles + 1)]
 
 
 def global_tiles(
@@ -88,9 +81,44 @@ def global_tiles(
 ) -> DataFrame:
     """Adds ``name``, the tile (1..tiles) of each row when all rows are ordered by ``order_col``
     (NULLs last) with ties broken by ``key`` ascending; equal to ``ntile`` over that order."""
-    positioned = with_global_position(df, [ordered(order_col, ascending), F.col(key).asc()], name="_pos")
-    n = positioned.agg(F.count(F.lit(1))).scalar()
-    return positioned.withColumn(name, tile_of(F.col("_pos"), n, tiles)).drop("_pos")
+    return tiles_by_column(df, key, {name: (order_col, ascending)}, tiles)
+
+
+def tiles_by_column(df: DataFrame, key: str, orders: dict[str, tuple[str, bool]], tiles: int) -> DataFrame:
+    """Adds several tile columns: ``orders`` gives for each its order column and whether that ascends.
+
+    Each is what :func:`global_tiles` adds; ``key`` must be unique and the order columns must
+    have a common type. One sort of narrow (column, value, key) rows finds the last row of each
+    tile. Those few rows decide every tile, so the table itself is neither sorted nor joined.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    n = df.count()
+    values = F.array(*[F.col(column) for column, _ in orders.values()])
+    rows = df.select(F.posexplode(values).alias("column", "value"), F.col(key).alias("key"))
+    rising = F.col("column").isin([k for k, (_, ascending) in enumerate(orders.values()) if ascending])
+    sorted_rows = with_global_position(rows, [
+        F.col("column"), F.when(rising, F.col("value")).asc_nulls_last(), F.when(~rising, F.col("value")).desc_nulls_last(),
+        F.col("key").asc()])
+    ends = [end for end in tile_ends(n, tiles) if 0 < end < n]
+    # The columns follow one another in the sorted rows, each with all n rows.
+    places = [k * n + end for k in range(len(orders)) for end in ends]
+    last = {row["position"]: row for row in sorted_rows.where(F.col("position").isin(places)).collect()} if places else {}
+
+    def tile(k: int, column: str, ascending: bool) -> Column:
+        borders = [last[k * n + end] for end in ends]
+        return sum([_after(F.col(column), F.col(key), b["value"], b["key"], ascending).cast("int") for b in borders], F.lit(1))
+
+    return df.select("*", *[tile(k, *order).alias(name) for k, (name, order) in enumerate(orders.items())])
+
+
+def _after(value: Column, key: Column, last_value: object, last_key: object, ascending: bool) -> Column:
+    """Whether a row comes after the row (``last_value``, ``last_key``): NULL values last, equal ones by key, NULL keys first."""
+    later_key = key.isNotNull() if last_key is None else F.coalesce(key > F.lit(last_key), F.lit(False))
+    if last_value is None:
+        return value.isNull() & later_key
+    later = value > F.lit(last_value) if ascending else value < F.lit(last_value)
+    return F.when(value.isNull(), True).otherwise(later | ((value == F.lit(last_value)) & later_key))
 
 
 def global_dense_rank(df: DataFrame, order_col: str, ascending: bool = True, name: str = "rank") -> DataFrame:

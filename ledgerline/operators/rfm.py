@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import MONEY
-from ledgerline.operators.ranking import global_tiles
+from ledgerline.operators.ranking import tiles_by_column
 
 
 def rfm_metrics(
@@ -37,10 +37,8 @@ def rfm_scores(metrics: DataFrame, customer_col: str = "customer_id", tiles: int
     every dimension. Ties go by customer id ascending, NULL metrics sort last. The metrics
     ``r``, ``f`` and ``m`` stay in the result.
     """
-    scored = metrics.select(customer_col, "r", "f", "m")
-    scored = global_tiles(scored, customer_col, "r", tiles, ascending=False, name="r_score")
-    scored = global_tiles(scored, customer_col, "f", tiles, ascending=high_is_best, name="f_score")
-    scored = global_tiles(scored, customer_col, "m", tiles, ascending=high_is_best, name="m_score")
+    scored = tiles_by_column(metrics.select(customer_col, "r", "f", "m"), customer_col, {
+        "r_score": ("r", False), "f_score": ("f", high_is_best), "m_score": ("m", high_is_best)}, tiles)
     return rfm_code(scored.select(customer_col, "r_score", "f_score", "m_score", "r", "f", "m"))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Window
@@ -238,15 +239,25 @@ def python_ntile(position: int, n: int, k: int) -> int:
     return (position - 1) // (q + 1) + 1 if position <= big else r + (position - big - 1) // q + 1
 
 
-def test_tile_formula_for_every_small_size(spark):
-    from ledgerline.operators.ranking import tile_of
+def test_tile_ends_for_every_small_size():
+    from ledgerline.operators.ranking import tile_ends
     cases = [(p, n, k) for n in range(1, 41) for k in range(1, 8) for p in range(1, n + 1)]
-    df = spark.createDataFrame(cases, "p long, n long, k int")
-    by_k = {}
-    for k in range(1, 8):
-        rows = df.where(F.col("k") == k).select("p", "n", tile_of(F.col("p"), F.col("n"), k).alias("t")).collect()
-        by_k[k] = {(r.p, r.n): r.t for r in rows}
-    assert all(by_k[k][(p, n)] == python_ntile(p, n, k) for p, n, k in cases)
+    assert all(1 + sum(end < p for end in tile_ends(n, k)) == python_ntile(p, n, k) for p, n, k in cases)
+
+
+def test_tiles_of_several_columns_equal_builtin_ntile(spark):
+    from ledgerline.operators.ranking import tiles_by_column
+    rng = random.Random(6)
+    rows = [(i or None, rng.choice([1, 2, 2, None]), rng.choice([None, Decimal("1.50"), Decimal("-3.25")])) for i in range(0, 703)]
+    df = spark.createDataFrame(rows, "id long, a int, b decimal(18,2)").repartition(5)
+    orders = {"up": ("a", True), "down": ("a", False), "money": ("b", False)}
+    for tiles in (1, 5, 40):
+        ours = tiles_by_column(df, "id", orders, tiles).select("id", *orders)
+        builtin = df.select("id", *[F.ntile(tiles).over(Window.orderBy(
+            F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last(), F.col("id").asc())).alias(name)
+            for name, (c, up) in orders.items()])
+        assert sorted(map(str, ours.collect())) == sorted(map(str, builtin.collect()))
+    assert tiles_by_column(df.limit(0), "id", orders, 5).isEmpty()
 
 
 def test_exact_percentiles_of_doubles(spark):
