@@ -2,8 +2,7 @@
 
 Two Markov models over characters, one of random strings and one of ordinary identifiers, are
 trained from labelled samples. A long token is taken for a secret when the log-likelihood
-ratio of the two, per character, is above a threshold, which is lower for tokens without
-digits. Everything runs as Spark expressions.
+ratio of the two, per character, is above a threshold. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -36,11 +35,11 @@ TOKEN = rf"(?:{NAMED}|{UNNAMED})[A-Za-z0-9+/_=-]*|([A-Za-z0-9+/_=-]{{16,}})"
 TOKEN_GROUP = 2
 RANDOM = "random"
 MASK = "[SECRET]"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_]{7,}"
+WORD = r"[A-Za-z0-9_]{2,}"
 FIRST_CODE, CODES = 43, 80  # '+' to 'z'
-# Least ratio of a random token without digits. Held-out words and names in code stay below -0.5,
-# paths below 0.4, and long words below 0.3 even where the models saw few samples.
-NO_DIGITS_THRESHOLD = 0.5
+# Of made-up keys of 20 characters, 19 in 20 are above it even in small letters only, and nearly all others;
+# paths and names joined from words stay below 0.5, and most names in real code below 1.5.
+THRESHOLD = 2.0
 
 
 def _pair_codes(token: Column) -> Column:
@@ -75,33 +74,46 @@ def train_random_model(samples: DataFrame, prior: float = 20.0) -> list[float]:
     return [a - b for a, b in zip(log_shares(counts[True]), log_shares(counts[False]))]
 
 
+def _as_in_code(word: Column, place: Column) -> Column:
+    """``word`` as part of a path, a name or a setting, by turns."""
+    turn = F.when
+    for k, mark in enumerate("/-_="):
+        turn = turn(place % 8 == k, F.concat(F.lit(mark), word, F.lit(mark))).when
+    return turn(place % 8 == 4, F.concat(word, F.initcap(word))).when(
+        place % 8 == 5, F.concat(F.upper(word), F.lit("_"), F.upper(word))).otherwise(word)
+
+
 def sample_tokens(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
-    """Labelled samples from ``docs``: values of the known forms are random, other identifiers are not.
+    """Labelled samples from ``docs``. Values of the known forms are random, other words and numbers are not.
 
+    Few texts hold secrets, and those of one form only, so a digest of each text, written in
+    letters of both cases, of one case, and without digits, is a random sample too. As few texts
+    hold code, words are also written the way names, paths and settings join them.
     Of more than ``max_documents`` rows about that many are used, picked by a hash of their text.
     """
     share = min(1.0, max_documents / max(docs.count(), 1))
     texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
     known = [F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), _at_least(least))
              for _, pattern, group, least in FORMS]
+    digest = F.rtrim(F.base64(F.unhex(F.sha2("text", 256))), F.lit("="))
+    made = F.array(digest, F.lower(digest), F.upper(digest), F.regexp_replace(digest, "[^A-Za-z]", ""))
     rest = reduce(lambda text, form: F.regexp_replace(text, form[1], " "), FORMS, F.col("text"))
+    ordinary = F.transform(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)), _as_in_code)
     return texts.select(F.explode(F.array(
-        F.struct(F.lit(True).alias("random"), F.concat(*known).alias("tokens")),
-        F.struct(F.lit(False).alias("random"), F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0)).alias("tokens")),
+        F.struct(F.lit(True).alias("random"), F.concat(*known, made).alias("tokens")),
+        F.struct(F.lit(False).alias("random"), ordinary.alias("tokens")),
     )).alias("s")).select("s.random", F.explode("s.tokens").alias("token")).distinct()
 
 
 def _looks_random(token: Column, ratios: list[float], threshold: float) -> Column:
-    """Whether ``token`` has letters and its mean log-likelihood ratio is above ``threshold``, or
-    ``NO_DIGITS_THRESHOLD`` if it has no digit."""
+    """Whether ``token`` has letters and its mean log-likelihood ratio is above ``threshold``."""
     table = F.lit(np.array(ratios))
     ratio = given(_pair_codes(token), lambda pairs: F.aggregate(
         pairs, F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1)) / F.greatest(F.size(pairs), F.lit(1)))
-    least = F.when(token.rlike("[0-9]"), threshold).otherwise(NO_DIGITS_THRESHOLD)
-    return token.rlike("[A-Za-z]") & ~token.rlike(UNNAMED) & (ratio > least)
+    return token.rlike("[A-Za-z]") & ~token.rlike(UNNAMED) & (ratio > threshold)
 
 
-def find_secrets(text: Column, ratios: list[float], threshold: float = 1.3) -> Column:
+def find_secrets(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
     """The secrets of ``text``: an array of (start, form, end, kind), by start and then form.
 
     Positions are in code points, ``end`` is exclusive. Known forms are leftmost matches that
@@ -124,7 +136,7 @@ def find_secrets(text: Column, ratios: list[float], threshold: float = 1.3) -> C
     return F.array_sort(F.concat(*kinds, spans(judged, len(FORMS), RANDOM)))
 
 
-def mask_secrets(text: Column, ratios: list[float], threshold: float = 1.3) -> Column:
+def mask_secrets(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
     """``text`` with every secret replaced by ``[SECRET]``; the name a secret is assigned to stays."""
     tokens = F.zip_with(
         F.split(text, TOKEN, -1),

@@ -103,6 +103,27 @@ def test_masked_secrets_leave_other_text_alone(spark):
         None, "", "password=[SECRET] ok", "see [SECRET] there", "see [SECRET] there", "internationalization of words"]
 
 
+def test_random_keys_are_told_from_paths_and_names(spark):
+    """Keys, paths and names are made up here, from words and letters that the models have not seen together."""
+    rng = random.Random(3)
+
+    def words(seed: int, n: int) -> list[str]:
+        own = random.Random(seed)
+        return ["".join(own.choice(["ta", "re", "mi", "sol", "ker", "an", "ist", "ode", "lun", "pa"]) for _ in range(own.randint(1, 4))) for _ in range(n)]
+
+    docs = spark.createDataFrame([(" ".join(words(k, 80)) + f" {k} 20{k % 30:02d}",) for k in range(300)] + [(None,), ("",)], "text string")
+    ratios = secrets.train_random_model(secrets.sample_tokens(docs))
+    unseen = words(999, 400)
+    alphabets = (string.ascii_letters + string.digits, string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase + string.digits)
+    keys = ["".join(rng.choices(letters, k=24)) for letters in alphabets for _ in range(100)]
+    names = [mark.join(rng.sample(unseen, 6)) for mark in ("/", "_", "-") for _ in range(100)]
+    names += ["".join(w.title() for w in rng.sample(unseen, 6)) for _ in range(100)] + ["/opt/" + "/".join(rng.sample(unseen, 5)) + "/v12" for _ in range(100)]
+    tokens = spark.createDataFrame([(k, True) for k in keys] + [(n, False) for n in names], "token string, key boolean")
+    found = tokens.groupBy("key").agg(F.avg((F.size(secrets.find_secrets(F.col("token"), ratios)) > 0).cast("int"))).collect()
+    shares = {row[0]: row[1] for row in found}
+    assert shares[True] >= 0.95 and shares[False] < 0.01
+
+
 def test_edited_fingerprints(spark, base, texts):
     found, ids = by_id(fingerprints.document_fingerprints(spark, base)), sorted(texts, reverse=True)
     prints = {i: int(found[i]["fingerprint"], 16) for i in ids}
