@@ -54,16 +54,22 @@ WINDOW w AS (PARTITION BY order_id ORDER BY updated_at, received_at, update_id)
 """
 
 
+def _items_with_status(spark: SparkSession, base: str, moment: str, columns: list[str]) -> DataFrame:
+    """``columns`` of each item sold before midnight of ``moment``, with ``status`` and ``updated_at`` of its
+    order's last change before then, NULL without one."""
+    at = at_midnight(moment)
+    items = read_table(spark, base, "shop_order_items").where(F.col("created_at") < at)
+    items = drop_copies(items.select("id", "order_id", *columns), "id").withColumn("as_of", at)
+    changes = read_table(spark, base, "shop_order_updates").where(F.col("updated_at") < at)
+    return as_of_join(items, changes, "order_id", "as_of", CHANGE_ORDER, ["status", "updated_at"])
+
+
 def item_status_as_of(spark: SparkSession, base: str, moment: str = "2022-05-01") -> DataFrame:
     """Every item sold before midnight of ``moment``, with its order's status at that moment and since when.
 
     The status is that of the order's last change before the moment, NULL without one.
     """
-    at = at_midnight(moment)
-    items = read_table(spark, base, "shop_order_items").where(F.col("created_at") < at)
-    items = drop_copies(items.select("id", "order_id", "sale_price"), "id").withColumn("as_of", at)
-    changes = read_table(spark, base, "shop_order_updates").where(F.col("updated_at") < at)
-    return as_of_join(items, changes, "order_id", "as_of", CHANGE_ORDER, ["status", "updated_at"]).select(
+    return _items_with_status(spark, base, moment, ["sale_price"]).select(
         "id", "order_id", "sale_price", "status", F.col("updated_at").alias("status_since"))
 
 
@@ -77,6 +83,26 @@ FROM i LEFT JOIN u ON i.order_id = u.order_id AND u.rn = 1
 """
 
 
+def product_status_as_of(spark: SparkSession, base: str, moment: str = "2022-05-01") -> DataFrame:
+    """Items and revenue of each product by the status their orders had at midnight of ``moment``.
+
+    Shows what of a product's sales was still on its way, cancelled or sent back at that time.
+    Items without a product are one group, as are those whose order had no change yet (status
+    NULL). Revenue leaves out missing prices and is NULL if a group has no price at all.
+    """
+    return _items_with_status(spark, base, moment, ["product_id", "sale_price"]).groupBy("product_id", "status").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("sale_price").cast(MONEY).alias("revenue"))
+
+
+PRODUCT_STATUS_AS_OF_SQL = """
+WITH i AS (SELECT DISTINCT id, order_id, product_id, sale_price FROM shop_order_items WHERE created_at < TIMESTAMP '2022-05-01'),
+u AS (SELECT order_id, arg_max_null(status, (updated_at, received_at, update_id)) AS status
+      FROM shop_order_updates WHERE updated_at < TIMESTAMP '2022-05-01' GROUP BY order_id)
+SELECT i.product_id, u.status, count(*) AS items, CAST(sum(i.sale_price) AS DECIMAL(18,2)) AS revenue
+FROM i LEFT JOIN u USING (order_id) GROUP BY ALL
+"""
+
+
 def month_end_order_status(spark: SparkSession, base: str, first: str = "2021-07", last: str = "2022-08",
                            feed_start: str = "2021-07-01") -> DataFrame:
     """Items, orders and revenue standing in each order status at the end of each month from ``first`` to ``last``.

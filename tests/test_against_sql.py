@@ -25,7 +25,7 @@ JOBS = {
     ],
     "ledgerline.plans.shop_facts": ["shop_sales_fact", "shop_user_lifetime_value", "categories_bought_together"],
     "ledgerline.plans.shop_load": ["shop_nightly_load"],
-    "ledgerline.plans.shop_history": ["order_status_history", "item_status_as_of", "month_end_order_status"],
+    "ledgerline.plans.shop_history": ["order_status_history", "item_status_as_of", "product_status_as_of", "month_end_order_status"],
     "ledgerline.plans.shop_quality": [
         "dedupe_shop_orders", "dedupe_shop_order_items", "validate_shop_order_items", "order_item_count_mismatch",
         "order_current_status", "return_rate_by_category", "order_fulfilment_times",
