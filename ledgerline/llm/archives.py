@@ -155,10 +155,16 @@ def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 24, bloc
                 store, path = filesystem(file)
                 with store.open_input_file(path) as source:
                     data = source.read_at(end - start, start)
-                rows = [_page(zlib.decompress(data[at - start:at - start + length], wbits=31)) for at, length in places]
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
-                    RECORD_SCHEMA.replace(",", "").split()[::2])
+                rows, size = [], 0
+                for k, (at, length) in enumerate(places, 1):
+                    record = zlib.decompress(data[at - start:at - start + length], wbits=31)
+                    rows.append(_page(record))
+                    size += len(record)
+                    if size >= READ_BYTES or k == len(places):  # few compressed bytes can hold very many
+                        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (
+                            pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
+                            RECORD_SCHEMA.replace(",", "").split()[::2])
+                        rows, size = [], 0
 
     places = index.where(F.col("record_type").isin("response", "revisit")).select("file", "offset", "length")
     # The rows are small for what they stand for, so the number of tasks follows the bytes to read.
