@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.plans.recommendations import product_recommendations, purchases, recommend
+from ledgerline.plans.recommendations import _best_per_user, product_recommendations, purchases, recommend
 from tests.conftest import data_dir
 
 
@@ -30,6 +32,36 @@ def test_users_get_what_their_group_buys(spark):
     assert [p for _, p in sorted(found[400])] == sorted(sold, key=lambda p: (-sold[p], p))[:5]
 
 
+def test_ids_beyond_an_int(spark):
+    # Made-up purchases in two groups; the ids of users and products are too large for an int.
+    far = 10 ** 12
+    pairs = {(far + u, 5 * far + p) for u in range(20) for p in range(u % 2, 12, 2) if (u // 2 + p // 2) % 6}
+    bought = spark.createDataFrame([(u, p, 1) for u, p in sorted(pairs)], "user_id long, product_id long, times long")
+    found = recommend(bought, bought.select("user_id").distinct(), k=1).collect()
+    assert {(r["user_id"], r["product_id"]) for r in found} == {
+        (far + u, 5 * far + p) for u in range(20) for p in range(u % 2, 12, 2) if (far + u, 5 * far + p) not in pairs}
+
+
+def test_best_products_are_found_across_slices(spark):
+    # Made-up factors; products 0 and 1 are alike, user 0 has bought nearly everything and user 1 all.
+    rng = np.random.default_rng(5)
+    users, products = rng.normal(size=(30, 4)), rng.normal(size=(40, 4))
+    products[1] = products[0]
+    had = {u: {int(p) for p in rng.choice(40, 5, replace=False)} for u in range(30)} | {0: set(range(38)), 1: set(range(40))}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+
+    bought = spark.createDataFrame([(u, p) for u in had for p in had[u]], "user_id long, product_id long").selectExpr(
+        "*", "int(user_id) AS user", "int(product_id) AS product")
+    model = SimpleNamespace(userFactors=factors(users), itemFactors=factors(products))
+    scores = users.astype("f4").astype(float) @ products.astype("f4").astype(float).T
+    best = {u: sorted(set(range(40)) - had[u], key=lambda p: (-np.float32(scores[u, p]), -p))[:6] for u in range(30)}
+    for sizes in ({}, {"group": 7, "slice_size": 9}):
+        found = _best_per_user(model, bought, 6, **sizes).collect()
+        assert len(found) == 30 and {r["user_id"]: r["products"] for r in found} == best
+
+
 def test_what_counts_as_bought(spark):
     # Made-up items: bought twice, cancelled in two spellings, without a status, a user or a product.
     rows = [(1, 7, "Complete"), (1, 7, "Returned"), (1, 8, "Cancelled"), (1, 9, "cancelled "), (2, 7, None), (None, 7, "Complete"), (2, None, "Complete")]
